@@ -21,6 +21,10 @@ Two choices keep the models equal in meaning to the classic formulation:
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -29,7 +33,7 @@ from pyspark.ml.feature import Binarizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from expected_outcomes.schema import FEATURES, LABEL
@@ -63,9 +67,89 @@ def stable_layout(df: DataFrame, partitions: int | None = None, key: str = "id")
 
 # ---------------------------------------------------------------- logistic
 
+@dataclass
+class LogisticFit:
+    """Coefficients of a fitted logistic regression over named features."""
+    features: list[str]
+    coefficients: list[float]
+    intercept: float
+    newton_steps: int = 0
+
+    def logit(self) -> Column:
+        terms = [F.lit(w) * F.col(f).cast("double") for f, w in zip(self.features, self.coefficients)]
+        return F.lit(self.intercept) + sum(terms[1:], terms[0])
+
+    def probability(self) -> Column:
+        """Make probability as a Spark expression, evaluated on executors."""
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit()))
+
+
+def _newton_step_sums(rows: DataFrame, fit: LogisticFit, label: str) -> tuple[np.ndarray, np.ndarray]:
+    """One pass: gradient of the log-loss and its Hessian, summed over rows.
+
+    Each task turns its Arrow batches into a NumPy matrix and emits one row
+    of partial sums (15 gradient and 225 Hessian entries); Spark adds the
+    partial rows with a partial aggregation, so the driver receives one row.
+    """
+    features = list(fit.features)
+    beta = np.array(list(fit.coefficients) + [fit.intercept])
+    k = len(beta)
+    names = [f"g{i}" for i in range(k)] + [f"h{i}" for i in range(k * k)]
+    schema = ", ".join(f"{n} double" for n in names)
+
+    def partial_sums(batches):
+        grad = np.zeros(k)
+        hess = np.zeros((k, k))
+        for pdf in batches:
+            x = np.column_stack([pdf[features].to_numpy(dtype=float), np.ones(len(pdf))])
+            y = pdf[label].to_numpy(dtype=float)
+            p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+            grad += x.T @ (p - y)
+            hess += (x * (p * (1.0 - p))[:, None]).T @ x
+        yield pd.DataFrame([np.concatenate([grad, hess.ravel()])], columns=names)
+
+    narrow = rows.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("double"))
+    row = narrow.mapInPandas(partial_sums, schema).agg(*[F.sum(n).alias(n) for n in names]).first()
+    grad = np.array([row[f"g{i}"] for i in range(k)])
+    hess = np.array([row[f"h{i}"] for i in range(k * k)]).reshape(k, k)
+    return grad, hess
+
+
+def newton_refine(rows: DataFrame, fit: LogisticFit, label: str = LABEL, c: float = 1.0,
+                  max_steps: int = 8, tol: float = 1e-13) -> LogisticFit:
+    """Polish a logistic fit with exact Newton steps on
+    0.5 |w|^2 + C * sum(log-loss), the intercept unpenalised.
+
+    L-BFGS stalls in nearly flat directions (elapsed clock is a linear
+    function of period and end clock, so only the penalty pins that
+    direction down); a Newton step solves the curvature exactly. Each step
+    is one distributed aggregation; the 15 x 15 system is solved locally.
+    """
+    k = len(fit.features) + 1
+    penalty = np.eye(k)
+    penalty[-1, -1] = 0.0
+    beta = np.array(list(fit.coefficients) + [fit.intercept])
+    steps = 0
+    for steps in range(1, max_steps + 1):
+        grad, hess = _newton_step_sums(rows, fit, label)
+        g = penalty @ beta + c * grad
+        h = penalty + c * hess
+        step = np.linalg.solve(h, g)
+        beta = beta - step
+        fit = LogisticFit(fit.features, [float(v) for v in beta[:-1]], float(beta[-1]), steps)
+        if np.max(np.abs(step) / np.maximum(1.0, np.abs(beta))) < tol:
+            break
+    return fit
+
+
 def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL,
-                 c: float = 1.0, max_iter: int = 1000, tol: float = 1e-12) -> PipelineModel:
-    """L2 logistic regression with C = `c` on raw (unscaled) features."""
+                 c: float = 1.0, max_iter: int = 500, tol: float = 1e-10,
+                 refine: bool = True) -> LogisticFit:
+    """L2 logistic regression with C = `c` on raw (unscaled) features.
+
+    MLlib's L-BFGS finds the neighbourhood of the unique minimum; Newton
+    steps then make it exact (see `newton_refine`).
+    """
     n = train.count()
     if n == 0:
         raise ValueError("no training rows")
@@ -73,29 +157,26 @@ def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str =
                             regParam=1.0 / (c * n), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=tol)
-    return Pipeline(stages=[assembler(features), lr]).fit(with_label(train, label))
+    model = Pipeline(stages=[assembler(features), lr]).fit(with_label(train, label)).stages[-1]
+    fit = LogisticFit(list(features), [float(v) for v in model.coefficients.toArray()],
+                      float(model.intercept))
+    return newton_refine(train, fit, label, c) if refine else fit
 
 
-def logistic_probability(model: PipelineModel, df: DataFrame, out: str = "pred") -> DataFrame:
-    """Make probability of each row under a fitted logistic pipeline."""
-    scored = model.transform(df)
-    return (scored.withColumn(out, vector_to_array("probability")[1])
-            .drop("features", "rawPrediction", "probability", "prediction"))
+def logistic_probability(fit: LogisticFit, df: DataFrame, out: str = "pred") -> DataFrame:
+    """Make probability of each row under a fitted logistic regression."""
+    return df.withColumn(out, fit.probability())
 
 
-def logistic_terms(spark: SparkSession, model: PipelineModel,
-                   features: list[str] = FEATURES) -> DataFrame:
+def logistic_terms(spark: SparkSession, fit: LogisticFit) -> DataFrame:
     """One row per feature and one for the intercept: (term, coefficient)."""
-    lr = model.stages[-1]
-    rows = [(f, float(w)) for f, w in zip(features, lr.coefficients.toArray())]
-    rows.append(("intercept", float(lr.intercept)))
+    rows = list(zip(fit.features, fit.coefficients)) + [("intercept", fit.intercept)]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def odds_ratios(spark: SparkSession, model: PipelineModel,
-                features: list[str] = FEATURES) -> DataFrame:
+def odds_ratios(spark: SparkSession, fit: LogisticFit) -> DataFrame:
     """Per feature: coefficient and odds ratio e^coefficient, no intercept."""
-    terms = logistic_terms(spark, model, features).where(F.col("term") != "intercept")
+    terms = logistic_terms(spark, fit).where(F.col("term") != "intercept")
     return terms.select(F.col("term").alias("feature"), "coefficient",
                         F.exp("coefficient").alias("odds_ratio"))
 

@@ -1,7 +1,8 @@
 """Run reference SQL in DuckDB over the same parquet tables and compare.
 
-Floats are compared after rounding to 9 places, rows in sorted order, so
-the comparison ignores row order and last-bit summation differences.
+Rows are matched after sorting (floats rounded to 6 places for the sort
+only) and floats are compared with a relative tolerance of 1e-9, so the
+comparison ignores row order and last-bit summation differences.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9)
+        return v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -46,9 +47,26 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    def one(x):
+        if isinstance(x, float):
+            x = round(x, 6)
+        return (x is None, type(x).__name__, x if x is not None else 0)
+    return tuple(one(x) for x in row)
+
+
 def rows_of(records: list[tuple]) -> list[tuple]:
-    out = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=_sort_key)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -67,4 +85,4 @@ def assert_same(df, con, sql: str) -> None:
     a, b = rows_of(s_rows), rows_of(d_rows)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first differing row:\n spark {x}\n sql   {y}"
+        assert same_value(x, y), f"first differing row:\n spark {x}\n sql   {y}"
