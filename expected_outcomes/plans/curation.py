@@ -21,7 +21,7 @@ from expected_outcomes.operators.prepare import valid_clock
 from expected_outcomes.schema import ATTEMPT_COLUMNS
 from expected_outcomes.sources import attempts as src
 from expected_outcomes.sources.curated import read_curated, upsert_curated, write_curated
-from expected_outcomes.sources.feed import accepted_feed_records
+from expected_outcomes.sources.feed import PARSED_FEED_SQL, accepted_feed_records
 from expected_outcomes.sources.storage import run_folder, write_table
 
 log = logging.getLogger(__name__)
@@ -277,6 +277,20 @@ def merge_shot_corrections(spark: SparkSession, tables_dir: str, out: str | None
 
 # -------------------------------------------------------------------- feed
 
+_FEED_FIELDS = ", ".join(c for c in ATTEMPT_COLUMNS if c != "ingested_at")
+
+UPSERT_FEED_INTO_ATTEMPTS_SQL = PARSED_FEED_SQL + f"""
+, current_attempts AS ({CURRENT_ATTEMPTS_SQL})
+, feed_rows AS (SELECT {_FEED_FIELDS}, received_at AS ingested_at, 'feed' AS origin FROM accepted_feed)
+, both_sides AS (SELECT *, 'batch' AS origin FROM current_attempts UNION ALL SELECT * FROM feed_rows)
+SELECT {', '.join(ATTEMPT_COLUMNS)}, origin FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC,
+                                             CASE WHEN origin = 'batch' THEN 0 ELSE 1 END) AS winner
+  FROM both_sides)
+WHERE winner = 1"""
+
+
+
 def upsert_feed_into_attempts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Merge the accepted live-feed records into the curated table by id;
     the newer delivery wins and `origin` tells which side a row came from."""

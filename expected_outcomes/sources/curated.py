@@ -30,7 +30,8 @@ def read_curated(spark: SparkSession, path: str, columns: list[str] | None = Non
 
 
 def upsert_curated(spark: SparkSession, path: str, changed: DataFrame,
-                   removed_ids: DataFrame | None = None, key: str = "id") -> None:
+                   removed_ids: DataFrame | None = None, key: str = "id",
+                   partition_by: tuple[str, ...] = PARTITION_BY) -> None:
     """Insert or replace the rows in `changed` and remove `removed_ids`.
 
     `changed` holds complete rows with the table's columns. Only affected
@@ -45,12 +46,12 @@ def upsert_curated(spark: SparkSession, path: str, changed: DataFrame,
     if removed_ids is not None:
         touched = touched.unionByName(removed_ids.select(key))
     touched = touched.distinct()
-    old_parts = table.join(touched, on=key, how="left_semi").select(*PARTITION_BY)
-    parts = old_parts.unionByName(changed.select(*PARTITION_BY)).distinct()
-    untouched_rows = (table.join(parts, on=list(PARTITION_BY), how="left_semi")
+    old_parts = table.join(touched, on=key, how="left_semi").select(*partition_by)
+    parts = old_parts.unionByName(changed.select(*partition_by)).distinct()
+    untouched_rows = (table.join(parts, on=list(partition_by), how="left_semi")
                       .join(touched, on=key, how="left_anti"))
     merged = materialize(untouched_rows.unionByName(changed))
-    replace_partitions(merged, path, PARTITION_BY)
+    replace_partitions(merged, path, partition_by)
 
 
 def changed_ids(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:

@@ -57,7 +57,7 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
         v = text.try_cast("double")
         return F.when(~F.isnan(v), v)
     if isinstance(dtype, T.DateType):
-        return F.when(text.rlike(_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+        return F.when(text.rlike(_DATE), F.try_to_date(text, "yyyy-MM-dd"))
     return text
 
 
@@ -68,7 +68,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     received_at, source, payload, reason, then the attempt fields.
     """
     parsed = F.from_json(F.col("payload"), T.MapType(T.StringType(), T.StringType()))
-    complete = F.col("payload").rlike(r"^\s*\{.*\}\s*$")
+    complete = F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*$")
     lines = feed.withColumn("_entries", F.map_entries(parsed))
     e = F.col("_entries")
     raw = {name: _field(e, name) for name, _ in FEED_FIELDS}
@@ -114,3 +114,60 @@ def latest_per_id(records: DataFrame, order: str = "feed_offset") -> DataFrame:
 def accepted_feed_records(feed: DataFrame) -> DataFrame:
     """Latest valid delivery of each attempt in a batch of feed lines."""
     return latest_per_id(valid_records(parse_feed(feed)))
+
+
+def _sql_field(name: str) -> str:
+    return (f"json_extract_string(payload, '$.\"' || "
+            f"list_filter(keys, lambda k: lower(k) = '{name}')[1] || '\"')")
+
+
+def _sql_typed(name: str, dtype: T.DataType) -> str:
+    raw = f"raw_{name}"
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        cast = "BIGINT" if isinstance(dtype, T.LongType) else "INTEGER"
+        return f"CASE WHEN regexp_full_match({raw}, '-?[0-9]+') THEN TRY_CAST({raw} AS {cast}) END"
+    if isinstance(dtype, T.DoubleType):
+        v = f"TRY_CAST({raw} AS DOUBLE)"
+        return f"CASE WHEN isfinite({v}) OR isinf({v}) THEN {v} END"
+    if isinstance(dtype, T.DateType):
+        return f"CASE WHEN regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({raw} AS DATE) END"
+    return raw
+
+
+def _sql_flag(name: str) -> str:
+    return (f"coalesce(regexp_full_match(raw_{name}, '-?[0-9]+') "
+            f"AND TRY_CAST(raw_{name} AS INTEGER) IN (0, 1), false)")
+
+
+# Every feed line parsed and validated, stated in DuckDB SQL over `shot_feed`.
+PARSED_FEED_SQL = f"""
+WITH feed_keys AS (
+  SELECT feed_offset, received_at, source, payload,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN json_keys(payload) END AS keys
+  FROM shot_feed),
+feed_raw AS (
+  SELECT *, {', '.join(f'{_sql_field(n)} AS raw_{n}' for n, _ in FEED_FIELDS)}
+  FROM feed_keys),
+feed_typed AS (
+  SELECT feed_offset, received_at, source, payload, keys,
+         {', '.join(f'raw_{n}' for n in ('outcome', 'fouled', 'three'))},
+         {', '.join(f'{_sql_typed(n, t)} AS {n}' for n, t in FEED_FIELDS)}
+  FROM feed_raw),
+parsed_feed AS (
+  SELECT feed_offset, received_at, source, payload,
+         CASE WHEN payload IS NULL THEN 'null_payload'
+              WHEN keys IS NULL THEN 'not_json'
+              WHEN NOT list_contains(list_transform(keys, lambda k: lower(k)), 'id') THEN 'missing_id'
+              WHEN id IS NULL OR gameid IS NULL THEN 'bad_id'
+              WHEN game_date IS NULL THEN 'bad_date'
+              WHEN period IS NULL OR period < 1 THEN 'bad_period'
+              WHEN NOT ({' AND '.join(_sql_flag(n) for n in ('outcome', 'fouled', 'three'))}) THEN 'bad_flag'
+         END AS reason,
+         {', '.join(n for n, _ in FEED_FIELDS)}
+  FROM feed_typed),
+accepted_feed AS (
+  SELECT * EXCLUDE (payload, reason, source, latest) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY feed_offset DESC) AS latest
+    FROM parsed_feed WHERE reason IS NULL)
+  WHERE latest = 1)
+"""
