@@ -48,8 +48,10 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 def feed_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feed lines as a stream from parquet files arriving in `folder`."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", glob)
+    """Feed lines as a stream from parquet files arriving in `folder` or its
+    sub-folders (for example one per delivery date)."""
+    reader = (spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
