@@ -67,7 +67,7 @@ def train_test_split(df: DataFrame, key: str = "id", test_fraction: float = 0.2,
     same split whatever the partitioning. Not stratified.
     """
     ranked = hash_rank(df, key, seed, bucket_bits=bucket_bits)
-    # Decimal arithmetic: in doubles 15 * 0.2 is 3.0000000000000004, whose
+    # Decimal arithmetic: in doubles 10 * 0.3 is 3.0000000000000004, whose
     # ceiling would hold out one row too many.
     test_rows = F.ceil(F.col("_group_rows").cast("decimal(20,0)")
                        * F.lit(str(test_fraction)).cast("decimal(20,10)"))

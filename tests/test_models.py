@@ -90,7 +90,7 @@ def test_tuning_reports_every_point_and_picks_the_best(spark, forest_fit):
     top = sorted(rows, key=lambda r: (-r["accuracy"], r["depth"], r["trees"]))[0]
     picked = models.best_point(scores).first()
     assert (picked["trees"], picked["depth"]) == (top["trees"], top["depth"])
-    assert best.stages[1].getNumTrees == top["trees"]
+    assert best.stages[-1].getNumTrees == top["trees"]
 
 
 def test_platt_calibration_stays_in_the_open_interval(spark, forest_fit):

@@ -38,9 +38,9 @@ def test_split_is_exact_disjoint_and_stable(rows):
 
 
 def test_split_size_uses_exact_arithmetic(spark):
-    # 15 * 0.2 is 3.0000000000000004 in doubles; the hold-out must be 3 rows.
-    df = spark.range(15)
-    got = sampling.train_test_split(df).where(F.col("split") == "test").count()
+    # 10 * 0.3 is 3.0000000000000004 in doubles; the hold-out must be 3 rows.
+    df = spark.range(10)
+    got = sampling.train_test_split(df, test_fraction=0.3).where(F.col("split") == "test").count()
     assert got == 3
 
 
