@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 from expected_outcomes.functions.columns import hash_key
 
-DEFAULT_BUCKET_BITS = 12
+# 65,536 buckets: about 1.5 million rows per bucket at 1e11 rows, and an
+# offsets table of at most 65,536 rows per group to broadcast.
+DEFAULT_BUCKET_BITS = 16
 SPLIT_SEED = 1
 FOLD_SEED = 2
 SAMPLE_SEED = 3

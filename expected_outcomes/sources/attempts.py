@@ -25,12 +25,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_source(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Any Spark source: a path with a format (parquet, csv, json, orc), or a
-    catalog table when `fmt` is "table"."""
+def read_source(spark: SparkSession, path: str | None, fmt: str = "parquet", **options) -> DataFrame:
+    """Any Spark source: a path with a format (parquet, csv, json, orc), a
+    catalog table when `fmt` is "table", or a database table through
+    `fmt="jdbc"` with the connection in `options` (url, dbtable, ...).
+    Pass the result through `conform` to get the attempt schema."""
     if fmt == "table":
         return spark.read.table(path)
     reader = spark.read.format(fmt).options(**options)
+    if fmt == "jdbc":
+        return reader.load()
     if fmt in ("csv", "json"):
         reader = reader.schema(T.StructType(
             [T.StructField(n, t, True) for n, t in ATTEMPT_FIELDS]))

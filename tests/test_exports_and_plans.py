@@ -53,3 +53,17 @@ def test_scan_prunes_columns_and_windows_are_partitioned(spark, sf_small):
     assert "SinglePartition" not in text
     scan = curation.valid_row_count(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in scan and "closestdefapproach" not in scan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_any_source_conforms_to_the_attempt_schema(spark, sf_small):
+    from expected_outcomes.schema import ATTEMPT_SCHEMA
+    from expected_outcomes.sources.attempts import conform, read_source, read_table
+    raw = read_table(spark, sf_small, "shot_attempts")
+    path = run_folder(spark, "test_sources") + "/attempts_json"
+    raw.write.mode("overwrite").json(path)
+    again = conform(read_source(spark, path, "json"))
+    assert again.schema == conform(raw).schema
+    assert [f.name for f in again.schema.fields] == [f.name for f in ATTEMPT_SCHEMA.fields]
+    assert again.count() == raw.count()
+    narrow = conform(raw.select("id", "player_name"))
+    assert narrow.where("distance IS NOT NULL").count() == 0

@@ -101,3 +101,14 @@ def test_platt_calibration_stays_in_the_open_interval(spark, forest_fit):
     stats = cal.agg(F.min("calibrated"), F.max("calibrated"), F.count(F.lit(1))).first()
     assert 0 < stats[0] <= stats[1] < 1
     assert stats[2] == test.count()
+
+
+def test_unknown_model_type_is_rejected_first(spark):
+    from expected_outcomes.plans.pipeline import run
+    with pytest.raises(ValueError):
+        run(spark, "/nonexistent", model_type="gbt")
+
+
+def test_partial_grid_holds_the_given_value():
+    assert forest._grid(300, None) == ([300], models.DEPTH_GRID)
+    assert forest._grid(None, 4) == (models.TREE_GRID, [4])
