@@ -86,15 +86,14 @@ class LogisticFit:
 def _newton_step_sums(rows: DataFrame, fit: LogisticFit, label: str) -> tuple[np.ndarray, np.ndarray]:
     """One pass: gradient of the log-loss and its Hessian, summed over rows.
 
-    Each task turns its Arrow batches into a NumPy matrix and emits one row
-    of partial sums (15 gradient and 225 Hessian entries); Spark adds the
-    partial rows with a partial aggregation, so the driver receives one row.
+    Each task turns its Arrow batches into a NumPy matrix and emits its
+    partial sums as (entry, value) rows, 15 gradient and 225 Hessian
+    entries; Spark adds them per entry with a partial aggregation, so the
+    driver receives 240 numbers whatever the data size.
     """
     features = list(fit.features)
     beta = np.array(list(fit.coefficients) + [fit.intercept])
     k = len(beta)
-    names = [f"g{i}" for i in range(k)] + [f"h{i}" for i in range(k * k)]
-    schema = ", ".join(f"{n} double" for n in names)
 
     def partial_sums(batches):
         grad = np.zeros(k)
@@ -105,17 +104,20 @@ def _newton_step_sums(rows: DataFrame, fit: LogisticFit, label: str) -> tuple[np
             p = 1.0 / (1.0 + np.exp(-(x @ beta)))
             grad += x.T @ (p - y)
             hess += (x * (p * (1.0 - p))[:, None]).T @ x
-        yield pd.DataFrame([np.concatenate([grad, hess.ravel()])], columns=names)
+        values = np.concatenate([grad, hess.ravel()])
+        yield pd.DataFrame({"entry": np.arange(len(values), dtype=np.int32), "value": values})
 
     narrow = rows.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("double"))
-    row = narrow.mapInPandas(partial_sums, schema).agg(*[F.sum(n).alias(n) for n in names]).first()
-    grad = np.array([row[f"g{i}"] for i in range(k)])
-    hess = np.array([row[f"h{i}"] for i in range(k * k)]).reshape(k, k)
-    return grad, hess
+    sums = (narrow.mapInPandas(partial_sums, "entry int, value double")
+            .groupBy("entry").agg(F.sum("value").alias("value")).collect())
+    values = np.zeros(k + k * k)
+    for row in sums:
+        values[row["entry"]] = row["value"]
+    return values[:k], values[k:].reshape(k, k)
 
 
 def newton_refine(rows: DataFrame, fit: LogisticFit, label: str = LABEL, c: float = 1.0,
-                  max_steps: int = 8, tol: float = 1e-13) -> LogisticFit:
+                  max_steps: int = 8, tol: float = 1e-12) -> LogisticFit:
     """Polish a logistic fit with exact Newton steps on
     0.5 |w|^2 + C * sum(log-loss), the intercept unpenalised.
 
@@ -123,6 +125,9 @@ def newton_refine(rows: DataFrame, fit: LogisticFit, label: str = LABEL, c: floa
     function of period and end clock, so only the penalty pins that
     direction down); a Newton step solves the curvature exactly. Each step
     is one distributed aggregation; the 15 x 15 system is solved locally.
+    The tolerance is on each step relative to max(1, |coefficient|); summing
+    millions of rows leaves noise not far below it, so a tighter one would
+    only spend passes.
     """
     k = len(fit.features) + 1
     penalty = np.eye(k)
@@ -142,12 +147,13 @@ def newton_refine(rows: DataFrame, fit: LogisticFit, label: str = LABEL, c: floa
 
 
 def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL,
-                 c: float = 1.0, max_iter: int = 500, tol: float = 1e-10,
+                 c: float = 1.0, max_iter: int = 20, tol: float = 1e-8,
                  refine: bool = True) -> LogisticFit:
     """L2 logistic regression with C = `c` on raw (unscaled) features.
 
     MLlib's L-BFGS finds the neighbourhood of the unique minimum; Newton
-    steps then make it exact (see `newton_refine`).
+    steps then make it exact (see `newton_refine`), so L-BFGS needs only a
+    few dozen passes. With `refine=False`, pass a larger `max_iter`.
     """
     n = train.count()
     if n == 0:

@@ -34,15 +34,6 @@ _INTEGER = r"^-?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _field(entries: Column, name: str) -> Column:
-    """Text of the first entry whose key equals `name` ignoring case."""
-    return F.get(F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(name)), 0)["value"]
-
-
-def _has_key(entries: Column, name: str) -> Column:
-    return F.exists(entries, lambda e: F.lower(e["key"]) == F.lit(name))
-
-
 def _integer(text: Column, dtype: str = "bigint") -> Column:
     """Integer value of a text, or null if it is not an integer."""
     return F.when(text.rlike(_INTEGER), text.try_cast(dtype))
@@ -61,34 +52,47 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     return text
 
 
+def _lower_key_map(parsed: Column) -> Column:
+    """The payload map with lower-cased keys; when keys differ only in case,
+    the first one in the line wins. One pass over the entries per line."""
+    keys = F.transform(F.map_keys(parsed), lambda k: F.lower(k))
+    pairs = F.arrays_zip(keys.alias("key"), F.map_values(parsed).alias("value"))
+    first = F.filter(pairs, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
+    return F.map_from_entries(first)
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Every feed line with its typed payload fields and `reason`.
 
     `reason` is null for valid lines. Output columns: feed_offset,
-    received_at, source, payload, reason, then the attempt fields.
+    received_at, source, payload, reason, then the attempt fields. The work
+    is staged (parse, normalise keys, look up fields, type them) so each
+    step is computed once per line and referenced, not recomputed.
     """
     parsed = F.from_json(F.col("payload"), T.MapType(T.StringType(), T.StringType()))
     complete = F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*$")
-    lines = feed.withColumn("_entries", F.map_entries(parsed))
-    e = F.col("_entries")
-    raw = {name: _field(e, name) for name, _ in FEED_FIELDS}
-    typed = {name: _typed(raw[name], dtype) for name, dtype in FEED_FIELDS}
+    base = ["feed_offset", "received_at", "source", "payload"]
+    lines = (feed.select(*base, parsed.alias("_map"), complete.alias("_complete"))
+             .select(*base, "_complete", F.when(F.col("_map").isNotNull(), _lower_key_map(F.col("_map")))
+                     .alias("_fields")))
+    raw = lines.select(*base, "_complete", F.col("_fields").isNull().alias("_unparsed"),
+                       F.coalesce(F.map_contains_key("_fields", F.lit("id")), F.lit(False)).alias("_has_id"),
+                       *[F.col("_fields")[name].alias(f"_raw_{name}") for name, _ in FEED_FIELDS])
+    typed = raw.select(*base, "_complete", "_unparsed", "_has_id",
+                       *[F.col(f"_raw_{n}") for n in ("outcome", "fouled", "three")],
+                       *[_typed(F.col(f"_raw_{name}"), dtype).alias(name) for name, dtype in FEED_FIELDS])
 
     def flag_ok(name: str) -> Column:
-        return F.coalesce(typed_int(name).isin(0, 1), F.lit(False))
-
-    def typed_int(name: str) -> Column:
-        return _integer(raw[name], "int")
+        return F.coalesce(_integer(F.col(f"_raw_{name}"), "int").isin(0, 1), F.lit(False))
 
     reason = (F.when(F.col("payload").isNull(), F.lit("null_payload"))
-              .when(e.isNull() | ~complete, F.lit("not_json"))
-              .when(~_has_key(e, "id"), F.lit("missing_id"))
-              .when(typed["id"].isNull() | typed["gameid"].isNull(), F.lit("bad_id"))
-              .when(typed["game_date"].isNull(), F.lit("bad_date"))
-              .when(F.coalesce(typed["period"] < 1, F.lit(True)), F.lit("bad_period"))
+              .when(F.col("_unparsed") | ~F.col("_complete"), F.lit("not_json"))
+              .when(~F.col("_has_id"), F.lit("missing_id"))
+              .when(F.col("id").isNull() | F.col("gameid").isNull(), F.lit("bad_id"))
+              .when(F.col("game_date").isNull(), F.lit("bad_date"))
+              .when(F.coalesce(F.col("period") < 1, F.lit(True)), F.lit("bad_period"))
               .when(~(flag_ok("outcome") & flag_ok("fouled") & flag_ok("three")), F.lit("bad_flag")))
-    return lines.select("feed_offset", "received_at", "source", "payload", reason.alias("reason"),
-                        *[typed[name].alias(name) for name, _ in FEED_FIELDS])
+    return typed.select(*base, reason.alias("reason"), *[name for name, _ in FEED_FIELDS])
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:

@@ -34,12 +34,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write the frame to the shared folder and read it back, cutting its
-    lineage: later stages reuse it, and a lost executor recomputes from the
-    written files instead of from the sources."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write the frame as parquet to a new folder in the shared folder and
+    read it back, cutting its lineage: later stages reuse it, and a lost
+    executor recomputes from the written files instead of from the sources.
+
+    A parquet table is computed once, while `DataFrame.checkpoint` computes
+    its input twice (once to count, once to save), and it reads back
+    columnar, compressed and splittable.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
