@@ -52,32 +52,30 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     return text
 
 
-def _lower_key_map(parsed: Column) -> Column:
-    """The payload map with lower-cased keys; when keys differ only in case,
-    the first one in the line wins. One pass over the entries per line."""
-    keys = F.transform(F.map_keys(parsed), lambda k: F.lower(k))
-    pairs = F.arrays_zip(keys.alias("key"), F.map_values(parsed).alias("value"))
-    first = F.filter(pairs, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
-    return F.map_from_entries(first)
-
-
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Every feed line with its typed payload fields and `reason`.
 
     `reason` is null for valid lines. Output columns: feed_offset,
     received_at, source, payload, reason, then the attempt fields. The work
     is staged (parse, normalise keys, look up fields, type them) so each
-    step is computed once per line and referenced, not recomputed.
+    step is computed once per line and referenced, not recomputed, and
+    filters on the result stay above the parse.
     """
     parsed = F.from_json(F.col("payload"), T.MapType(T.StringType(), T.StringType()))
     complete = F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*$")
     base = ["feed_offset", "received_at", "source", "payload"]
     lines = (feed.select(*base, parsed.alias("_map"), complete.alias("_complete"))
-             .select(*base, "_complete", F.when(F.col("_map").isNotNull(), _lower_key_map(F.col("_map")))
-                     .alias("_fields")))
-    raw = lines.select(*base, "_complete", F.col("_fields").isNull().alias("_unparsed"),
-                       F.coalesce(F.map_contains_key("_fields", F.lit("id")), F.lit(False)).alias("_has_id"),
-                       *[F.col("_fields")[name].alias(f"_raw_{name}") for name, _ in FEED_FIELDS])
+             .select(*base, "_complete", F.col("_map").isNull().alias("_unparsed"),
+                     F.transform(F.map_keys("_map"), lambda k: F.lower(k)).alias("_keys"),
+                     F.map_values("_map").alias("_values")))
+
+    def field(name: str) -> Column:
+        # Keys are matched ignoring case; the first matching key in the line wins.
+        return F.get(F.col("_values"), F.array_position(F.col("_keys"), name).cast("int") - 1)
+
+    raw = lines.select(*base, "_complete", "_unparsed",
+                       F.coalesce(F.array_contains("_keys", "id"), F.lit(False)).alias("_has_id"),
+                       *[field(name).alias(f"_raw_{name}") for name, _ in FEED_FIELDS])
     typed = raw.select(*base, "_complete", "_unparsed", "_has_id",
                        *[F.col(f"_raw_{n}") for n in ("outcome", "fouled", "three")],
                        *[_typed(F.col(f"_raw_{name}"), dtype).alias(name) for name, dtype in FEED_FIELDS])
@@ -92,7 +90,12 @@ def parse_feed(feed: DataFrame) -> DataFrame:
               .when(F.col("game_date").isNull(), F.lit("bad_date"))
               .when(F.coalesce(F.col("period") < 1, F.lit(True)), F.lit("bad_period"))
               .when(~(flag_ok("outcome") & flag_ok("fouled") & flag_ok("three")), F.lit("bad_flag")))
-    return typed.select(*base, reason.alias("reason"), *[name for name, _ in FEED_FIELDS])
+    line = F.struct(reason.alias("reason"), *[F.col(name) for name, _ in FEED_FIELDS])
+    # The optimizer moves a filter below a projection by substituting the
+    # projected expressions, so a later filter on `reason` would parse the
+    # payload again for every field it touches. A generator is a boundary
+    # filters on its output do not cross: each line is parsed once.
+    return typed.select(*base, F.inline(F.array(line)))
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:

@@ -49,6 +49,14 @@ def test_reasons_follow_the_check_order(spark):
     assert got == {off: reason for off, _, reason in LINES}
 
 
+def test_keys_match_ignoring_case_and_the_first_one_wins(spark):
+    # Made-up lines: the same field written twice, differing only in case.
+    lines = [(1, GOOD.replace('"period": 2', '"Period": 4, "PERIOD": 0'), None),
+             (2, GOOD.replace('"period": 2', '"PERIOD": 0, "period": 4'), "bad_period")]
+    got = {r["feed_offset"]: (r["reason"], r["period"]) for r in parse_feed(_feed(spark, lines)).collect()}
+    assert got == {1: (None, 4), 2: ("bad_period", 0)}
+
+
 def test_valid_lines_are_typed_and_latest_wins(spark):
     accepted = accepted_feed_records(_feed(spark, LINES)).collect()
     assert len(accepted) == 1
