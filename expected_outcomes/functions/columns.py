@@ -50,6 +50,13 @@ def list_item(text: str | Column, index: int = 3) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
+def approach_closing(text: str | Column = "closestdefapproach", start: int = 0, end: int = 3) -> Column:
+    """Feet the nearest defender closed between two items of the approach
+    list: item `start` minus item `end`, positive when the defender came
+    closer. Null when either item is missing or not a number."""
+    return list_item(text, start) - list_item(text, end)
+
+
 def shot_value(three: str | Column = "three") -> Column:
     """Points at stake: 2, or 3 for a three-point attempt."""
     return (col(three) + F.lit(2)).cast("int")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from expected_outcomes.functions.columns import elapsed_game_clock, interaction, list_item
+from expected_outcomes.functions.columns import approach_closing, elapsed_game_clock, interaction, list_item
 from expected_outcomes.schema import FEATURES, LABEL, PREPARED_COLUMNS
 
 SHOT_CLOCK_LIMIT = 24.0
@@ -52,11 +52,14 @@ def with_shot_number(df: DataFrame, player: str = "player_name", game: str = "ga
 
 
 def with_derived_features(df: DataFrame) -> DataFrame:
-    """Elapsed game clock, distance x defender distance and the approach value."""
+    """Elapsed game clock, distance x defender distance and the approach
+    value (model features), and the defender's closing distance (a report
+    column, not a feature)."""
     return (df
             .withColumn("totalgameclock", elapsed_game_clock())
             .withColumn("distance_x_closestdefdist", interaction("distance", "closestdefdist"))
-            .withColumn("approach_value", list_item("closestdefapproach", 3)))
+            .withColumn("approach_value", list_item("closestdefapproach", 3))
+            .withColumn("approach_closing", approach_closing("closestdefapproach")))
 
 
 def missing_count(columns=tuple([LABEL] + FEATURES)):
@@ -81,9 +84,10 @@ def numbered_valid_attempts(current: DataFrame) -> DataFrame:
     return with_derived_features(with_shot_number(valid_clock(current)))
 
 
-def prepare_features(current: DataFrame) -> DataFrame:
-    """The model-ready attempt table, one row per complete valid attempt."""
-    return drop_incomplete(numbered_valid_attempts(current)).select(*PREPARED_COLUMNS)
+def prepare_features(current: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The model-ready attempt table, one row per complete valid attempt;
+    `extra` names further columns of the numbered rows to carry along."""
+    return drop_incomplete(numbered_valid_attempts(current)).select(*PREPARED_COLUMNS, *extra)
 
 
 def preparation_counts(current: DataFrame) -> DataFrame:

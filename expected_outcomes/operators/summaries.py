@@ -145,6 +145,42 @@ def player_expected_points(scored: DataFrame, key: str = "player_name", pred: st
             .withColumn("points_above", F.col("points") - F.col("expected_points")))
 
 
+def shot_quality_by_season(scored: DataFrame, key: str = "player_name", pred: str = "pred") -> DataFrame:
+    """Per player and season: shot selection beside shot making.
+
+    mean_pred, the mean make probability of the attempts taken, measures how
+    hard the shots were; make_rate minus mean_pred and mean_diff measure how
+    much better than that they were made. One hash aggregation on (player,
+    season), partial per task, so a high-volume shooter costs one row per task.
+    """
+    return (scored.where(F.col(key).isNotNull())
+            .groupBy(key, "season")
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.avg(F.col("outcome").cast("double")).alias("make_rate"),
+                 F.avg(pred).alias("mean_pred"),
+                 F.avg("diff").alias("mean_diff"))
+            .withColumn("make_rate_above", F.col("make_rate") - F.col("mean_pred")))
+
+
+def approach_effect(scored: DataFrame, width: float = 1.0, closing: str = "approach_closing",
+                    pred: str = "pred") -> DataFrame:
+    """Make rate and mean make probability by how far the nearest defender
+    closed in over the approach, in bins of `width` feet.
+
+    closing_bin is the lower edge of the bin (a negative closing means the
+    defender moved away); attempts whose closing is unknown form the null
+    bin, so every row is counted once.
+    """
+    closing_bin = (F.floor(F.col(closing) / F.lit(float(width))) * F.lit(float(width))).cast("double")
+    return (scored
+            .groupBy(closing_bin.alias("closing_bin"))
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.sum("outcome").cast("bigint").alias("makes"),
+                 F.avg(F.col("outcome").cast("double")).alias("make_rate"),
+                 F.avg(pred).alias("mean_pred"),
+                 F.avg("diff").alias("mean_diff")))
+
+
 def _cell(c: str, width: float) -> Column:
     return F.floor(F.col(c) / F.lit(float(width))).cast("bigint")
 

@@ -64,9 +64,10 @@ def numbered_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.numbered_valid_attempts(src.load_current_attempts(spark, tables_dir))
 
 
-def prepared_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lazy model-ready attempts from the source tables."""
-    return prepare.prepare_features(src.load_current_attempts(spark, tables_dir))
+def prepared_attempts(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Lazy model-ready attempts from the source tables, with any `extra`
+    columns of the numbered rows."""
+    return prepare.prepare_features(src.load_current_attempts(spark, tables_dir), extra)
 
 
 def non_foul_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:

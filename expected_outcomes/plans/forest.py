@@ -61,8 +61,11 @@ def fit_on_split(rows: DataFrame, trees: int | None = models.TUNED_TREES,
 
 
 def forest_on_tables(spark: SparkSession, tables_dir: str, trees: int | None = models.TUNED_TREES,
-                     depth: int | None = models.TUNED_DEPTH, seed: int = models.FOREST_SEED) -> ForestFit:
-    rows = materialize(split_rows(prepared_attempts(spark, tables_dir)))
+                     depth: int | None = models.TUNED_DEPTH, seed: int = models.FOREST_SEED,
+                     extra: tuple[str, ...] = ()) -> ForestFit:
+    """Split the prepared attempts (with `extra` report columns, which the
+    forest does not see) and fit or tune on the train side."""
+    rows = materialize(split_rows(prepared_attempts(spark, tables_dir, extra)))
     return fit_on_split(rows, trees, depth, seed)
 
 
@@ -205,3 +208,24 @@ def forest_player_ranking(spark: SparkSession, tables_dir: str,
     fit = forest_on_tables(spark, tables_dir, trees, depth)
     scored = score_rows(fit).where(F.col("split") != "excluded")
     return summaries.rank_players(summaries.player_leaderboard(scored))
+
+
+def shot_quality_by_season(spark: SparkSession, tables_dir: str,
+                           trees: int | None = models.TUNED_TREES,
+                           depth: int | None = models.TUNED_DEPTH) -> DataFrame:
+    """Per player and season, how hard the shots taken were (mean forest
+    probability) beside how well they were made, over non-foul attempts."""
+    scored = score_rows(forest_on_tables(spark, tables_dir, trees, depth))
+    return summaries.shot_quality_by_season(scored.where(F.col("split") != "excluded"))
+
+
+def defender_approach_effect(spark: SparkSession, tables_dir: str,
+                             trees: int | None = models.TUNED_TREES,
+                             depth: int | None = models.TUNED_DEPTH, width: float = 1.0) -> DataFrame:
+    """Make rate against the forest's expectation by how far the nearest
+    defender closed in over the approach (first minus fourth item of the
+    approach list), over non-foul attempts. The closing is not a model
+    feature, so the gap between make_rate and mean_pred shows what it adds."""
+    fit = forest_on_tables(spark, tables_dir, trees, depth, extra=("approach_closing",))
+    scored = score_rows(fit).where(F.col("split") != "excluded")
+    return summaries.approach_effect(scored, width)
