@@ -20,6 +20,7 @@ Two choices keep the models equal in meaning to the classic formulation:
 
 from __future__ import annotations
 
+import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -37,6 +38,8 @@ from pyspark.sql import functions as F
 
 from expected_outcomes.schema import FEATURES, LABEL
 
+log = logging.getLogger(__name__)
+
 TREE_GRID = [200, 300, 400, 500]
 DEPTH_GRID = [2, 3, 4, 5]
 TUNED_TREES = 200
@@ -83,66 +86,97 @@ class LogisticFit:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit()))
 
 
-def _newton_step_sums(rows: DataFrame, fit: LogisticFit, label: str) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: gradient of the log-loss and its Hessian, summed over rows.
+def _newton_step_sums(rows: DataFrame, fit: LogisticFit,
+                      label: str) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass: the log-loss, its gradient and its Hessian, summed over rows.
 
     Each task turns its Arrow batches into a NumPy matrix and emits its
-    partial sums as (entry, value) rows, 15 gradient and 225 Hessian
+    partial sums as (entry, value) rows, 1 loss, 15 gradient and 225 Hessian
     entries; Spark adds them per entry with a partial aggregation, so the
-    driver receives 240 numbers whatever the data size.
+    driver receives 241 numbers whatever the data size.
     """
     features = list(fit.features)
     beta = np.array(list(fit.coefficients) + [fit.intercept])
     k = len(beta)
 
     def partial_sums(batches):
+        loss = 0.0
         grad = np.zeros(k)
         hess = np.zeros((k, k))
         for pdf in batches:
             x = np.column_stack([pdf[features].to_numpy(dtype=float), np.ones(len(pdf))])
             y = pdf[label].to_numpy(dtype=float)
-            p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+            z = x @ beta
+            p = 1.0 / (1.0 + np.exp(-z))
+            loss += float(np.sum(np.logaddexp(0.0, z) - y * z))
             grad += x.T @ (p - y)
             hess += (x * (p * (1.0 - p))[:, None]).T @ x
-        values = np.concatenate([grad, hess.ravel()])
+        values = np.concatenate([[loss], grad, hess.ravel()])
         yield pd.DataFrame({"entry": np.arange(len(values), dtype=np.int32), "value": values})
 
     narrow = rows.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("double"))
     sums = (narrow.mapInPandas(partial_sums, "entry int, value double")
             .groupBy("entry").agg(F.sum("value").alias("value")).collect())
-    values = np.zeros(k + k * k)
+    values = np.zeros(1 + k + k * k)
     for row in sums:
         values[row["entry"]] = row["value"]
-    return values[:k], values[k:].reshape(k, k)
+    return float(values[0]), values[1:k + 1], values[k + 1:].reshape(k, k)
 
 
 def newton_refine(rows: DataFrame, fit: LogisticFit, label: str = LABEL, c: float = 1.0,
-                  max_steps: int = 8, tol: float = 1e-12) -> LogisticFit:
-    """Polish a logistic fit with exact Newton steps on
+                  max_steps: int = 25, tol: float = 1e-12) -> LogisticFit:
+    """Polish a logistic fit with Newton steps on
     0.5 |w|^2 + C * sum(log-loss), the intercept unpenalised.
 
     L-BFGS stalls in nearly flat directions (elapsed clock is a linear
     function of period and end clock, so only the penalty pins that
-    direction down); a Newton step solves the curvature exactly. Each step
-    is one distributed aggregation; the 15 x 15 system is solved locally.
-    The tolerance is on each step relative to max(1, |coefficient|); summing
-    millions of rows leaves noise not far below it, so a tighter one would
-    only spend passes.
+    direction down); a Newton step solves the curvature exactly. Each trial
+    point costs one distributed aggregation that also gives the gradient and
+    Hessian for the next step; the 15 x 15 system is solved locally.
+
+    A step is halved until the objective falls (Armijo's rule), so a start
+    far from the minimum still converges; near it the full step is taken
+    and convergence is quadratic. The tolerance is on each step relative to
+    max(1, |coefficient|); summing millions of rows leaves noise not far
+    below it, so a tighter one would only spend passes.
     """
     k = len(fit.features) + 1
     penalty = np.eye(k)
     penalty[-1, -1] = 0.0
+
+    def objective(beta: np.ndarray, loss: float) -> float:
+        return 0.5 * float(beta[:-1] @ beta[:-1]) + c * loss
+
+    def at(beta: np.ndarray, steps: int) -> LogisticFit:
+        return LogisticFit(fit.features, [float(v) for v in beta[:-1]], float(beta[-1]), steps)
+
     beta = np.array(list(fit.coefficients) + [fit.intercept])
+    loss, grad, hess = _newton_step_sums(rows, fit, label)
+    value = objective(beta, loss)
     steps = 0
-    for steps in range(1, max_steps + 1):
-        grad, hess = _newton_step_sums(rows, fit, label)
+    while steps < max_steps:
         g = penalty @ beta + c * grad
-        h = penalty + c * hess
-        step = np.linalg.solve(h, g)
-        beta = beta - step
-        fit = LogisticFit(fit.features, [float(v) for v in beta[:-1]], float(beta[-1]), steps)
-        if np.max(np.abs(step) / np.maximum(1.0, np.abs(beta))) < tol:
-            break
+        step = np.linalg.solve(penalty + c * hess, g)
+        small = np.max(np.abs(step) / np.maximum(1.0, np.abs(beta))) < tol
+        t = 1.0
+        while True:
+            steps += 1
+            trial = beta - t * step
+            fit = at(trial, steps)
+            if small:
+                return fit
+            t_loss, t_grad, t_hess = _newton_step_sums(rows, fit, label)
+            t_value = objective(trial, t_loss)
+            # Armijo: the objective must fall by a share of the predicted
+            # decrease; a rounding-level allowance keeps noise from
+            # rejecting the final tiny steps.
+            if t_value <= value - 1e-4 * t * float(g @ step) + 1e-12 * abs(value) or steps >= max_steps:
+                break
+            t *= 0.5
+        beta, loss, grad, hess, value = trial, t_loss, t_grad, t_hess, t_value
+        if np.max(np.abs(t * step) / np.maximum(1.0, np.abs(beta))) < tol:
+            return fit
+    log.warning("Newton refinement stopped after %d steps before reaching the tolerance", steps)
     return fit
 
 

@@ -39,6 +39,18 @@ def test_logistic_reaches_the_unique_optimum(spark, sf_small):
     assert np.allclose(got, want, rtol=1e-6, atol=1e-9)
 
 
+def test_newton_refinement_converges_from_a_far_start(spark, sf_small):
+    rows = non_foul_prepared(spark, sf_small)
+    data = duck(sf_small).sql(NON_FOUL_PREPARED_SQL).fetchdf()
+    want = _newton(data[FEATURES].to_numpy(float), data["outcome"].to_numpy(float))
+    far = [0.0] * len(FEATURES)
+    far[FEATURES.index("distance")] = 2.0
+    start = models.LogisticFit(list(FEATURES), far, -3.0)
+    fit = models.newton_refine(rows, start, max_steps=60)
+    got = np.array(fit.coefficients + [fit.intercept])
+    assert np.allclose(got, want, rtol=1e-6, atol=1e-9)
+
+
 def test_logistic_outputs(spark, sf_small):
     ranked = logistic.rank_coefficients(spark, sf_small).orderBy("position").collect()
     assert [r["position"] for r in ranked] == list(range(1, 15))
