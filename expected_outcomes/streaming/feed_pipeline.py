@@ -151,21 +151,24 @@ class FeedPipeline:
 
     def _refresh_summaries(self, spark: SparkSession, records: DataFrame,
                            previous: DataFrame | None) -> None:
-        """Recompute game totals and player rows for what this batch touched,
-        including the game and name of any record it replaced."""
+        """Rescore the games this batch touched, including the game of any
+        record it replaced (a new record can shift the shot numbers of others
+        in its game), and keep `scored/` current. Game totals come from the
+        rescored games; the rows of touched players are recomputed from
+        `scored/`, whose other games' scores have not changed, so a player's
+        history is read but never scored again."""
         touched = records.select("gameid", "player_name")
         if previous is not None:
             touched = touched.unionByName(previous.select("gameid", "player_name"))
-        accepted = spark.read.parquet(self.accepted_path)
-        kept = valid_clock(accepted)
+        kept = valid_clock(spark.read.parquet(self.accepted_path))
         games = touched.select("gameid").distinct()
         names = touched.where(F.col("player_name").isNotNull()).select("player_name").distinct()
         scored_games = materialize(self._scored(kept.join(games, on="gameid", how="left_semi")))
-        scored_names = self._scored(kept.join(names, on="player_name", how="left_semi"))
+        self._upsert_scores(spark, records, scored_games)
         _replace_small_table(spark, f"{self.out}/game_totals", game_totals(scored_games), games, ["gameid"])
+        scored_names = self.scores(spark).join(names, on="player_name", how="left_semi")
         _replace_small_table(spark, f"{self.out}/player_leaderboard", player_board(scored_names),
                              names, ["player_name"])
-        self._upsert_scores(spark, records, scored_games)
 
     def _upsert_scores(self, spark: SparkSession, records: DataFrame, scored_games: DataFrame) -> None:
         """Keep `scored/`: the make probability of every accepted record that

@@ -13,7 +13,8 @@ from expected_outcomes.plans.curation import apply_corrections_to_table
 from expected_outcomes.sources.curated import read_curated, write_curated
 from expected_outcomes.sources.feed import FEED_SCHEMA, accepted_feed_records, parse_feed
 from expected_outcomes.sources.storage import run_folder
-from expected_outcomes.streaming.feed_pipeline import FeedPipeline, feed_stream, run_until_caught_up
+from expected_outcomes.operators.prepare import valid_clock
+from expected_outcomes.streaming.feed_pipeline import FeedPipeline, feed_stream, player_board, run_until_caught_up
 
 GOOD = ('{"id": 7, "gameid": 3, "game_date": "2024-01-02", "period": 2, "outcome": 1, "fouled": 0, '
         '"three": 0, "player_name": "Ana \\u0160ola", "distance": 4.5, "closestdefdist": 2.0, '
@@ -107,6 +108,36 @@ def test_feed_stream_restarts_without_double_counting(spark):
     assert [(r["gameid"], r["attempts"], r["makes"], r["points"]) for r in totals] == [(3, 2, 2, 4)]
 
 
+def test_running_player_rows_equal_a_fresh_count(spark):
+    # Made-up deliveries over three batches: a record moves to another
+    # player, a new game starts, and a record is corrected by a later line.
+    arrivals = tempfile.mkdtemp(prefix="feed-players-")
+    out = run_folder(spark, "test_feed_players")
+
+    def scorer(df):
+        return df.withColumn("pred", F.lit(0.25) + F.col("distance") / 100)
+
+    pipeline = FeedPipeline(out=out, scorer=scorer)
+    second_player = GOOD.replace('"id": 7', '"id": 8').replace("Ana \\u0160ola", "Bo")
+    batches = [
+        [(1, GOOD, None), (2, second_player, None)],
+        [(3, GOOD.replace("Ana \\u0160ola", "Bo").replace('"distance": 4.5', '"distance": 9.0'), None),
+         (4, GOOD.replace('"id": 7', '"id": 10').replace('"gameid": 3', '"gameid": 4')
+          .replace("Ana \\u0160ola", "Cy"), None)],
+        [(5, second_player.replace('"outcome": 1', '"outcome": 0'), None)],
+    ]
+    for i, lines in enumerate(batches):
+        _write_feed_file(spark, arrivals, f"part{i}", lines, dt.datetime(2024, 1, 2, 20, 0))
+        run_until_caught_up(pipeline, feed_stream(spark, arrivals), f"{out}/_checkpoint")
+
+    fresh = player_board(scorer(valid_clock(pipeline.accepted(spark))))
+    want = sorted((r["player_name"], r["attempts"], round(r["mean_diff"], 12)) for r in fresh.collect())
+    got = sorted((r["player_name"], r["attempts"], round(r["mean_diff"], 12))
+                 for r in pipeline.player_leaderboard(spark).collect())
+    assert got == want
+    assert [name for name, _, _ in got] == ["Bo", "Cy"]
+
+
 def test_corrections_in_batches_equal_corrections_at_once(spark, sf_mid):
     from expected_outcomes.sources.attempts import load_current_attempts, read_table
     current = load_current_attempts(spark, sf_mid).withColumn("last_correction_id", F.lit(None).cast("bigint"))
