@@ -153,8 +153,9 @@ FIRST_ROW_APPROACH_SQL = _numbered(
 def first_row_approach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid attempt takes the approach value of the first valid attempt.
 
-    This reproduces the original script, which parsed only its first row and
-    wrote that text over the whole column. The first value is one scalar
+    This keeps, for comparison, the first-row way of filling the column: the
+    list of the first attempt (lowest id) parsed once and written over every
+    row. The first value is one scalar
     aggregate (min_by over id), fetched once and attached as a literal.
     """
     valid = valid_attempts(spark, tables_dir)

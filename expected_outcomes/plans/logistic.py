@@ -1,7 +1,8 @@
 """Logistic-regression jobs: fit, odds ratios and in-sample evaluation.
 
 The model is fitted on every non-foul prepared attempt, with no hold-out,
-and evaluated on the same rows, as the original analysis did.
+and evaluated on the same rows: an in-sample description of the
+attempts, not a forecast.
 """
 
 from __future__ import annotations
