@@ -112,7 +112,12 @@ def roster_names(players: DataFrame) -> DataFrame:
 def resolve_player_ids(current: DataFrame, players: DataFrame) -> DataFrame:
     """Attach the roster id by exact name; flag null, unknown and shared names."""
     names = roster_names(players)
-    joined = join_dimension(current.select("id", "player_name"), names, on="player_name", how="left")
+    # Null names match nothing; kept out of the join, they cannot pile up in
+    # one task of a shuffle join.
+    attempts = current.select("id", "player_name")
+    named = join_dimension(attempts.where(F.col("player_name").isNotNull()), names,
+                           on="player_name", how="left")
+    joined = named.unionByName(attempts.where(F.col("player_name").isNull()), allowMissingColumns=True)
     match = (F.when(F.col("player_name").isNull(), F.lit("null_name"))
              .when(F.col("holders").isNull(), F.lit("none"))
              .when(F.col("holders") >= 2, F.lit("ambiguous"))
