@@ -181,6 +181,26 @@ def approach_effect(scored: DataFrame, width: float = 1.0, closing: str = "appro
                  F.avg("diff").alias("mean_diff")))
 
 
+def calibrated_leaderboard(scored: DataFrame, raw: str = "raw", calibrated: str = "calibrated",
+                           key: str = "player_name") -> DataFrame:
+    """Per player: mean points above expectation under a raw and a calibrated
+    make probability, the position under each (worst first, ties by name)
+    and how many places calibration moves the player up (positive) or down.
+    """
+    value = shot_value("three")
+    board = (scored.where(F.col(key).isNotNull())
+             .groupBy(key)
+             .agg(F.count(F.lit(1)).alias("attempts"),
+                  F.avg((F.col("outcome") - F.col(raw)) * value).alias("mean_diff_raw"),
+                  F.avg((F.col("outcome") - F.col(calibrated)) * value).alias("mean_diff_calibrated")))
+    ranked = with_position(board, [F.col("mean_diff_raw").asc_nulls_last(), F.col(key).asc()], "position_raw")
+    ranked = with_position(ranked, [F.col("mean_diff_calibrated").asc_nulls_last(), F.col(key).asc()],
+                           "position_calibrated")
+    return ranked.select(key, "attempts", "mean_diff_raw", "mean_diff_calibrated", "position_raw",
+                         "position_calibrated",
+                         (F.col("position_calibrated") - F.col("position_raw")).alias("position_change"))
+
+
 def _cell(c: str, width: float) -> Column:
     return F.floor(F.col(c) / F.lit(float(width))).cast("bigint")
 

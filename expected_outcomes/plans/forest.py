@@ -131,10 +131,11 @@ def forest_metrics_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.evaluate(scored.where(F.col("split") != "excluded"), by=["split"])
 
 
-def sigmoid_calibration(spark: SparkSession, tables_dir: str, trees: int = models.TUNED_TREES,
-                        depth: int = models.TUNED_DEPTH, seed: int = models.FOREST_SEED) -> DataFrame:
-    """Hold-out attempts with the raw forest probability and its five-fold
-    sigmoid-calibrated version."""
+def calibrated_hold_out(spark: SparkSession, tables_dir: str, trees: int = models.TUNED_TREES,
+                        depth: int = models.TUNED_DEPTH,
+                        seed: int = models.FOREST_SEED) -> tuple[DataFrame, DataFrame]:
+    """The hold-out rows, and (id, raw, calibrated) for each of them: the
+    forest's probability and its five-fold sigmoid-calibrated version."""
     rows = materialize(split_rows(prepared_attempts(spark, tables_dir)))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
@@ -142,7 +143,25 @@ def sigmoid_calibration(spark: SparkSession, tables_dir: str, trees: int = model
     raw = models.forest_probability(models.fit_forest(train, trees, depth, seed), test) \
                 .select("id", F.col("pred").alias("raw"))
     calibrated = models.sigmoid_calibrated(folded, test, trees, depth, seed)
-    return raw.join(calibrated, on="id", how="inner").select("id", "raw", "calibrated")
+    return test, raw.join(calibrated, on="id", how="inner").select("id", "raw", "calibrated")
+
+
+def sigmoid_calibration(spark: SparkSession, tables_dir: str, trees: int = models.TUNED_TREES,
+                        depth: int = models.TUNED_DEPTH, seed: int = models.FOREST_SEED) -> DataFrame:
+    """Hold-out attempts with the raw forest probability and its five-fold
+    sigmoid-calibrated version."""
+    return calibrated_hold_out(spark, tables_dir, trees, depth, seed)[1]
+
+
+def calibrated_player_leaderboard(spark: SparkSession, tables_dir: str,
+                                  trees: int = models.TUNED_TREES, depth: int = models.TUNED_DEPTH,
+                                  seed: int = models.FOREST_SEED) -> DataFrame:
+    """Hold-out player leaderboard under the raw and the Platt-calibrated
+    forest probabilities: does calibration change who over- or
+    under-performs? Positions count from the worst under-performer."""
+    test, probabilities = calibrated_hold_out(spark, tables_dir, trees, depth, seed)
+    scored = test.select("id", "player_name", "outcome", "three").join(probabilities, on="id", how="inner")
+    return summaries.calibrated_leaderboard(scored)
 
 
 # ---------------------------------------------------------------- the run

@@ -1,6 +1,6 @@
-"""Shot quality by season and the defender-approach report: the operators
-against brute-force Python over small hand-built rows, and the whole jobs
-against the counts they must keep."""
+"""Shot quality by season, the defender-approach report and the calibrated
+leaderboard: the operators against brute-force Python over small hand-built
+rows, and the whole jobs against the counts they must keep."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from expected_outcomes.functions.columns import approach_closing
-from expected_outcomes.operators import summaries
+from expected_outcomes.operators import sampling, summaries
 from expected_outcomes.plans import features, forest
 from tests.oracle import rows_of, same_value
 
@@ -103,3 +103,43 @@ def test_added_jobs_count_every_non_foul_attempt(spark, sf_small):
     quality = forest.shot_quality_by_season(spark, sf_small).collect()
     assert sum(r["attempts"] for r in quality) == named
     assert all(0.0 <= r["mean_pred"] <= 1.0 and 0.0 <= r["make_rate"] <= 1.0 for r in quality)
+
+
+# Made-up hold-out rows: a tie in raw mean diff broken by name, a null name,
+# and calibration that reverses two players.
+CALIBRATED = [
+    ("Ana", 1, 0, 0.5, 0.6),
+    ("Ana", 0, 1, 0.5, 0.2),
+    ("Bo", 1, 0, 0.5, 0.9),
+    ("Bo", 0, 0, 0.5, 0.1),
+    ("Cy", 0, 0, 0.75, 0.5),
+    (None, 1, 1, 0.1, 0.1),
+]
+
+
+def test_calibrated_leaderboard_matches_brute_force(spark):
+    df = spark.createDataFrame(CALIBRATED, "player_name string, outcome int, three int, raw double, calibrated double")
+    got = {r["player_name"]: tuple(r)[1:] for r in summaries.calibrated_leaderboard(df).collect()}
+    groups = defaultdict(list)
+    for name, outcome, three, raw, cal in CALIBRATED:
+        if name is not None:
+            groups[name].append(((outcome - raw) * (three + 2), (outcome - cal) * (three + 2)))
+    means = {n: (len(v), sum(a for a, _ in v) / len(v), sum(b for _, b in v) / len(v)) for n, v in groups.items()}
+    raw_order = sorted(means, key=lambda n: (means[n][1], n))
+    cal_order = sorted(means, key=lambda n: (means[n][2], n))
+    for name, (n, mean_raw, mean_cal) in means.items():
+        pr, pc = raw_order.index(name) + 1, cal_order.index(name) + 1
+        assert same_value(got[name], (n, mean_raw, mean_cal, pr, pc, pc - pr))
+    assert set(got) == {"Ana", "Bo", "Cy"}
+
+
+def test_calibrated_leaderboard_job_ranks_every_hold_out_player(spark, sf_small):
+    non_foul = features.non_foul_prepared(spark, sf_small)
+    test = sampling.train_test_split(non_foul).where(F.col("split") == "test")
+    named = test.where(F.col("player_name").isNotNull()).count()
+    rows = forest.calibrated_player_leaderboard(spark, sf_small).collect()
+    assert sum(r["attempts"] for r in rows) == named
+    n = len(rows)
+    assert sorted(r["position_raw"] for r in rows) == list(range(1, n + 1))
+    assert sorted(r["position_calibrated"] for r in rows) == list(range(1, n + 1))
+    assert all(r["position_change"] == r["position_calibrated"] - r["position_raw"] for r in rows)
