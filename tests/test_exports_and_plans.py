@@ -55,6 +55,16 @@ def test_scan_prunes_columns_and_windows_are_partitioned(spark, sf_small):
     assert "ReadSchema" in scan and "closestdefapproach" not in scan.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_feed_lines_are_parsed_once_whatever_filters_follow(spark, sf_small):
+    from expected_outcomes.sources.attempts import read_table
+    from expected_outcomes.sources.feed import accepted_feed_records, parse_feed, quarantined_lines
+
+    feed = read_table(spark, sf_small, "shot_feed")
+    for df in (accepted_feed_records(feed), quarantined_lines(parse_feed(feed))):
+        optimized = df._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("from_json") == 1
+
+
 def test_any_source_conforms_to_the_attempt_schema(spark, sf_small):
     from expected_outcomes.schema import ATTEMPT_SCHEMA
     from expected_outcomes.sources.attempts import conform, read_source, read_table
