@@ -118,8 +118,11 @@ class FeedPipeline:
         finally:
             parsed.unpersist()
         stored = read_table_if_exists(spark, self.accepted_path)
+        # The stored versions of this batch's ids: only the columns the
+        # upserts compare or touch, so the scan reads four columns.
         previous = (None if stored is None else
-                    materialize(stored.join(records.select("id"), on="id", how="left_semi")))
+                    materialize(stored.select("id", "feed_offset", "gameid", "player_name")
+                                .join(records.select("id"), on="id", how="left_semi")))
         self._upsert_accepted(spark, records, stored, previous)
         if self.curated_path:
             upsert_feed_records(spark, self.curated_path, records)
