@@ -84,3 +84,20 @@ def upsert_records(attempts: DataFrame, records: DataFrame) -> DataFrame:
     return (batch.unionByName(feed)
             .withColumn("_winner", F.row_number().over(w))
             .where(F.col("_winner") == 1).drop("_winner"))
+
+
+def newer_records(records: DataFrame, current: DataFrame) -> DataFrame:
+    """Feed records (one per id) that win against a current table holding one
+    row per id: the id is new, or the record arrived strictly later than the
+    stored row was ingested (a tie keeps the stored row). Returns complete
+    attempt rows with `origin` = 'feed'.
+
+    Only (id, ingested_at) of the current table are read, so the scan is two
+    columns wide whatever the table holds; the same decisions as
+    `upsert_records` when `current` has one row per id.
+    """
+    stored = current.select("id", F.col("ingested_at").alias("_stored_at"))
+    feed = records.withColumn("ingested_at", F.col("received_at"))
+    return (feed.join(stored, on="id", how="left")
+            .where(F.col("_stored_at").isNull() | (F.col("ingested_at") > F.col("_stored_at")))
+            .select(*ATTEMPT_COLUMNS).withColumn("origin", F.lit("feed")))

@@ -306,12 +306,10 @@ def upsert_feed_into_attempts(spark: SparkSession, tables_dir: str, out: str | N
 def upsert_feed_records(spark: SparkSession, path: str, records: DataFrame) -> None:
     """Upsert feed records (one per id) into the curated table at `path`.
 
-    Only stored rows whose id is in `records` are read and compared; rows
-    where the feed wins replace them. Replaying the same records changes
-    nothing: a stored feed row ties with itself, and a tie keeps the stored
-    row.
+    Each record is compared with the stored ingestion time of its id (two
+    columns of the table are read); records where the feed wins replace the
+    stored rows. Replaying the same records changes nothing: a stored feed
+    row ties with itself, and a tie keeps the stored row.
     """
-    table = read_curated(spark, path)
-    stored = table.join(records.select("id"), on="id", how="left_semi").drop("origin")
-    winners = merge.upsert_records(stored, records).where(F.col("origin") == "feed")
+    winners = merge.newer_records(records, read_curated(spark, path))
     upsert_curated(spark, path, winners)
