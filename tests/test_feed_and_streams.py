@@ -79,6 +79,13 @@ def test_upsert_prefers_newer_delivery_and_is_idempotent(spark):
     records = accepted_feed_records(_feed(spark, LINES))  # id 7 received 20:15, later
     merged = {r["id"]: r["origin"] for r in merge.upsert_records(attempts, records).collect()}
     assert merged == {7: "feed", 8: "batch"}
+    assert [r["id"] for r in merge.newer_records(records, attempts).collect()] == [7]
+    # A record arriving exactly when the stored row was ingested keeps the stored row.
+    tie = attempts.withColumn("ingested_at", F.lit(records.first()["received_at"]))
+    assert merge.newer_records(records, tie).count() == 0
+    assert merge.upsert_records(tie, records).where(F.col("origin") == "feed").count() == 0
+    # A new id always wins.
+    assert merge.newer_records(records, attempts.where(F.col("id") == 8)).count() == 1
 
 
 def _write_feed_file(spark, folder, name, lines, start):
