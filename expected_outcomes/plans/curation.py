@@ -20,7 +20,7 @@ from expected_outcomes.operators import merge, quality
 from expected_outcomes.operators.prepare import valid_clock
 from expected_outcomes.schema import ATTEMPT_COLUMNS
 from expected_outcomes.sources import attempts as src
-from expected_outcomes.sources.curated import read_curated, upsert_curated, write_curated
+from expected_outcomes.sources.curated import read_curated, rows_of_ids, upsert_curated, write_curated
 from expected_outcomes.sources.feed import PARSED_FEED_SQL, accepted_feed_records
 from expected_outcomes.sources.storage import run_folder, write_table
 
@@ -249,10 +249,10 @@ def apply_corrections_to_table(spark: SparkSession, path: str, corrections: Data
     their old version and deleted attempts are removed. Applying the same
     batch again leaves the table unchanged.
     """
-    table = read_curated(spark, path)
-    if "last_correction_id" not in table.columns:
+    if "last_correction_id" not in read_curated(spark, path).columns:
         raise ValueError("the curated table has no last_correction_id column")
-    targets = table.join(corrections.select(F.col("shot_id").alias("id")).distinct(), on="id", how="left_semi")
+    ids = corrections.select(F.col("shot_id").alias("id")).distinct()
+    targets = rows_of_ids(spark, path, ids)
     corrected = merge.apply_corrections(targets, corrections)
     removed = targets.select("id").join(corrected.select("id"), on="id", how="left_anti")
     upsert_curated(spark, path, corrected, removed)

@@ -9,7 +9,7 @@ exclusively, so each upsert rewrites a small part of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from expected_outcomes.sources.storage import materialize, replace_partitions, write_table
@@ -29,6 +29,31 @@ def read_curated(spark: SparkSession, path: str, columns: list[str] | None = Non
     return df.select(*columns) if columns else df
 
 
+def partition_filter(df: DataFrame, partition_by: tuple[str, ...] = PARTITION_BY) -> Column:
+    """A filter on the partition columns that keeps exactly the partitions
+    of the rows of `df`. The distinct partition values are a handful (one
+    per season touched), not data, so they are fetched to the driver and
+    become a static filter that prunes the scan before any row is read."""
+    values = df.select(*partition_by).distinct().collect()
+    keep = F.lit(False)
+    for row in values:
+        match = F.lit(True)
+        for c in partition_by:
+            match = match & F.col(c).eqNullSafe(F.lit(row[c]))
+        keep = keep | match
+    return keep
+
+
+def rows_of_ids(spark: SparkSession, path: str, ids: DataFrame, key: str = "id",
+                partition_by: tuple[str, ...] = PARTITION_BY) -> DataFrame:
+    """The stored rows of the given ids. A narrow pass over the key and
+    partition columns finds the partitions that hold them; only those are
+    read in full."""
+    table = read_curated(spark, path)
+    located = table.select(key, *partition_by).join(ids.select(key), on=key, how="left_semi")
+    return table.where(partition_filter(located, partition_by)).join(ids.select(key), on=key, how="left_semi")
+
+
 def upsert_curated(spark: SparkSession, path: str, changed: DataFrame,
                    removed_ids: DataFrame | None = None, key: str = "id",
                    partition_by: tuple[str, ...] = PARTITION_BY) -> None:
@@ -46,10 +71,9 @@ def upsert_curated(spark: SparkSession, path: str, changed: DataFrame,
     if removed_ids is not None:
         touched = touched.unionByName(removed_ids.select(key))
     touched = touched.distinct()
-    old_parts = table.join(touched, on=key, how="left_semi").select(*partition_by)
-    parts = old_parts.unionByName(changed.select(*partition_by)).distinct()
-    untouched_rows = (table.join(parts, on=list(partition_by), how="left_semi")
-                      .join(touched, on=key, how="left_anti"))
+    old_parts = table.select(key, *partition_by).join(touched, on=key, how="left_semi").select(*partition_by)
+    parts = partition_filter(old_parts.unionByName(changed.select(*partition_by)), partition_by)
+    untouched_rows = table.where(parts).join(touched, on=key, how="left_anti")
     merged = materialize(untouched_rows.unionByName(changed))
     replace_partitions(merged, path, partition_by)
 
