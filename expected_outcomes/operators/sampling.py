@@ -8,8 +8,11 @@ global without a single-partition sort:
 2. Count rows per bucket (a partial aggregation; at most 2^bucket_bits rows
    per group of `by`), and turn the counts into start offsets with a window
    over that small table.
-3. Join the offsets back (broadcast: its size is bounded by the bucket
-   count, not the data) and number rows within each bucket by (h, key).
+3. Join the offsets back and number rows within each bucket by (h, key).
+   Without groups the offsets table has at most 2^bucket_bits rows whatever
+   the data, so it is broadcast; with groups it grows with their number, so
+   the join is left to the optimizer, which broadcasts it from its measured
+   size when that is small.
 
 rank = bucket offset + number within bucket equals a global
 `row_number() OVER (ORDER BY h, key)` and does not change with partitioning
@@ -54,7 +57,9 @@ def hash_rank(df: DataFrame, key: str = "id", seed: int = 0, by: list[str] | tup
               .withColumn("_bucket", F.shiftright(F.col("_h"), 32 - bucket_bits)))
     offsets = _bucket_offsets(hashed, by)
     w = Window.partitionBy(*by, "_bucket").orderBy("_h", key)
-    return (hashed.join(F.broadcast(offsets), on=by + ["_bucket"], how="inner")
+    if not by:
+        offsets = F.broadcast(offsets)
+    return (hashed.join(offsets, on=by + ["_bucket"], how="inner")
             .withColumn(rank_col, F.col("_offset") + F.row_number().over(w))
             .withColumnRenamed("_group_rows", size_col)
             .drop("_h", "_bucket", "_offset"))
