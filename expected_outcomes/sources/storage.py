@@ -46,7 +46,21 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.materialized_path = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files behind tables that `materialize` returned, once the
+    steps that read them have committed. Other frames are left alone."""
+    for table in tables:
+        path = getattr(table, "materialized_path", None)
+        if path:
+            jvm = table.sparkSession.sparkContext._jvm
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            conf = table.sparkSession.sparkContext._jsc.hadoopConfiguration()
+            target.getFileSystem(conf).delete(target, True)
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
