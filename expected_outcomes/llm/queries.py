@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from expected_outcomes.llm import bpe, exact_dedup, licenses, mixing, quality, simhash, vectors
+from expected_outcomes.llm import (bpe, exact_dedup, html_text, licenses, mixing, quality, simhash, url_filter,
+                                   vectors, warc)
+from expected_outcomes.sources.storage import run_folder
 
 #: Lowest probability of being free of faults with which a text is kept.
 LEAST_CLEAN = 0.5
@@ -89,3 +91,18 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and passages in every document."""
     return licenses.summary(*licenses.scan(_read(spark, tables_dir, "documents"))).withColumnRenamed("id", "doc_id")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives and read the records back."""
+    path = run_folder(spark, "archives")
+    warc.write_archives(_read(spark, tables_dir, "pages"), path)
+    return warc.read_records(spark, path).select(
+        warc.page_id(F.col("record_id")).alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), warc.page_id(F.col("refers_to")).alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = html_text.main_text(_read(spark, tables_dir, "pages"), url_filter.host_of(F.col("url")))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
