@@ -5,7 +5,9 @@ words the source should give over the words it has. The documents stand in
 order of size, their expected copies are summed up along that order from one
 random offset, and a document is taken once for every whole number its own
 stretch crosses. Neighbours in size stand in for each other, so a source's
-taken words stay within about one document of its target.
+taken words stay within about one document of its target. One long document can
+still be much of a small source, so several random offsets are drawn and the one
+that comes nearest to the target is used.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from expected_outcomes.sources.storage import materialize
 
 #: A document is taken at most this many times.
 MOST_COPIES = 3
+#: Random offsets drawn for each source.
+OFFSETS = 32
 
 
 def targets(totals: DataFrame, most: float = MOST_COPIES) -> DataFrame:
@@ -67,12 +71,22 @@ def plan_copies(docs: DataFrame, doc: Column, id_column: str = "doc_id", text_co
         F.sum("size").alias("source_size"), F.min("place").alias("first")), "source-totals")
     shares = materialize(targets(weights(totals)), "source-targets").select(
         F.col("source").alias("of_source"), "source_size", "first", "target")
-    joined = ranked.join(shares, F.col("source").eqNullSafe(F.col("of_source")))
+    same_source = F.col("source").eqNullSafe(F.col("of_source"))
     rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(MOST_COPIES)))
-    before = rate * (F.col("place") - F.col("first")) + _offset(F.col("source"), seed)
-    after = rate * (F.col("place") - F.col("first") + 1) + _offset(F.col("source"), seed)
-    return joined.select("doc", "id", "size", "source_size", "target",
-                         (F.floor(after) - F.floor(before)).cast("int").alias("copies"))
+
+    def copies(offset: Column) -> Column:
+        before = F.col("place") - F.col("first")
+        return F.floor(rate * (before + 1) + offset) - F.floor(rate * before + offset)
+
+    tried = ranked.join(shares, same_source).groupBy("of_source", "source_size", "first", "target").agg(
+        *(F.sum(F.col("size") * copies(_offset(F.col("source"), seed + i))).alias(f"taken{i}") for i in range(OFFSETS)))
+    nearest = F.array_min(F.array(*(F.struct(
+        F.abs(F.col(f"taken{i}") - F.col("target")).alias("miss"), _offset(F.col("of_source"), seed + i).alias("offset"))
+        for i in range(OFFSETS))))
+    drawn = materialize(tried.select("of_source", "source_size", "first", "target", nearest["offset"].alias("offset")),
+                        "source-offsets")
+    return ranked.join(drawn, same_source).select("doc", "id", "size", "source_size", "target",
+                                                  copies(F.col("offset")).cast("int").alias("copies"))
 
 
 def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
