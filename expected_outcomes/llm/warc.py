@@ -45,8 +45,9 @@ def _response_or_revisit(pages: DataFrame, id_column: str, url_column: str, payl
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), payload.alias("payload"),
                         F.octet_length(payload).alias("bytes"), sha1_base32(payload).alias("digest"))
+    # Only shared payloads need a look-up, which is small enough to broadcast unless copies abound.
     firsts = materialize(rows.where(F.col("bytes") >= least_revisited).groupBy("digest").agg(
-        F.min("id").alias("first")), "payload-digests")
+        F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows"), "payload-digests")
     found = rows.join(firsts, "digest", "left")
     return found.withColumn("refers", F.when(F.col("id") != F.col("first"), F.col("first")))
 
