@@ -4,7 +4,8 @@ Texts are read once and cut into words at places that no tokenizer rule looks
 across. Documents that lie together form a block; a block stores each of its
 words once and its documents as numbers of those words. The distinct words of
 all blocks are encoded once each, their ids are joined back to the words'
-numbers, and every block turns its documents' numbers into ids.
+numbers, and every block turns its documents' numbers into ids. The table of
+blocks is bucketed, so that only words and their ids are shuffled.
 """
 
 from __future__ import annotations
@@ -16,16 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from expected_outcomes.sources.storage import materialize
+from expected_outcomes.sources.storage import run_folder
 
 #: Characters of text in a block, which bounds what a task holds at a time. A
 #: longer document is a block of its own.
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 25
 
 # Letters and digits, ASCII punctuation but for the apostrophe of contractions,
 # and every character that some definition of white space includes.
@@ -104,8 +106,11 @@ def _blocks(docs: DataFrame, tokenizer: str, block_chars: int) -> DataFrame:
     return docs.mapInArrow(number, schema)
 
 
-def encode_words(words: DataFrame, tokenizer: str) -> DataFrame:
-    """(word, ids) for a table of distinct words; ids as little-endian 32-bit integers."""
+def encode_words(places: DataFrame, tokenizer: str) -> DataFrame:
+    """(of, place, ids) for the rows (of, place, word); ids as little-endian
+    32-bit integers. Equal words lie side by side after one shuffle, so each is
+    encoded once and its ids go back to all its places. A word has one row per
+    block at most, which keeps frequent words from piling up."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os
 
@@ -114,12 +119,12 @@ def encode_words(words: DataFrame, tokenizer: str) -> DataFrame:
 
         bpe = Tokenizer.from_str(tokenizer)
         for batch in batches:
-            found = bpe.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays(
-                [batch["word"], pa.array([np.array(e.ids, dtype="<u4").tobytes() for e in found], pa.binary())],
-                ["word", "ids"])
+            words = batch["word"].dictionary_encode()
+            found = bpe.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
+            ids = pa.array([np.array(e.ids, dtype="<u4").tobytes() for e in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["of"], batch["place"], ids.take(words.indices)], ["of", "place", "ids"])
 
-    return words.mapInArrow(encode, "word string, ids binary")
+    return places.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "of long, place int, ids binary")
 
 
 def _assemble(coded: pa.Table, ids: pa.Table) -> pa.Table:
@@ -153,14 +158,23 @@ def encode(docs: DataFrame, tokenizer: str, doc: Column, text_column: str = "tex
     tokenizers library without special tokens added; null and empty texts
     have none. Added tokens that stand in a text are recognised.
     """
-    blocks = materialize(_blocks(docs.select(doc.alias("doc"), F.col(text_column).alias("text")),
-                                 tokenizer, block_chars), "word-blocks")
-    words = blocks.where("words is not null").select("block", F.posexplode("words").alias("place", "word"))
-    table = materialize(encode_words(words.select("word").distinct(), tokenizer), "encoded-words")
-    places = words.join(table, "word").select(F.col("block").alias("of"), "place", "ids")
+    blocks = _bucketed(_blocks(docs.select(doc.alias("doc"), F.col(text_column).alias("text")), tokenizer, block_chars))
+    words = blocks.where("words is not null").select(F.col("block").alias("of"), F.posexplode("words").alias("place", "word"))
     coded = blocks.where("codes is not null").select("block", "doc", "codes")
     schema = StructType([coded.schema["doc"], StructField("ids", ArrayType(IntegerType()))])
-    return coded.groupBy("block").cogroup(places.groupBy("of")).applyInArrow(_assemble, schema)
+    return coded.groupBy("block").cogroup(encode_words(words, tokenizer).groupBy("of")).applyInArrow(_assemble, schema)
+
+
+def _bucketed(blocks: DataFrame) -> DataFrame:
+    """Write the blocks to the shared folder, bucketed by block, and read them
+    back. The returned frame holds on to the files, not to the catalog entry."""
+    spark, path = blocks.sparkSession, run_folder(blocks.sparkSession, "word-blocks")
+    name = "word_blocks_" + path.rpartition("/")[2]
+    (blocks.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+     .option("path", path).saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def pieces_of(tokenizer: str) -> list[bytes]:
@@ -182,14 +196,15 @@ def pieces_of(tokenizer: str) -> list[bytes]:
 def decode(ids: Column, tokenizer: str) -> Column:
     """The text of an array of ids, special tokens included. The table of pieces
     is as small as the vocabulary, so each task joins it in place."""
-    pieces = pa.array(pieces_of(tokenizer), pa.binary())
+    pieces = pa.array(pieces_of(tokenizer), pa.large_binary())
 
     @F.arrow_udf("string")
     def joined(lists: pa.Array) -> pa.Array:
-        out = []
-        for one in lists:
-            chosen = pieces.take(one.values) if one.is_valid and len(one.values) else pa.array([], pa.binary())
-            out.append(b"".join(chosen.to_pylist()).decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+        counts = np.array([len(one.values) if one.is_valid else 0 for one in lists], dtype=np.int64)
+        found = pieces.take(lists.flatten())
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        text = memoryview(found.buffers()[2] or b"")
+        cuts = ends[np.concatenate([[0], np.cumsum(counts)])]
+        return pa.array([str(text[a:b], "utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:])], pa.string())
 
     return joined(ids)
