@@ -14,6 +14,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ from expected_outcomes.sources.storage import run_folder
 
 #: Characters of text in a block, which bounds what a task holds at a time. A
 #: longer document is a block of its own.
-BLOCK_CHARS = 1 << 25
+BLOCK_CHARS = 1 << 23
+#: Places whose ids are packed together on their way back to the blocks.
+PACKED_PLACES = 1 << 17
 
 # Letters and digits, ASCII punctuation but for the apostrophe of contractions,
 # and every character that some definition of white space includes.
@@ -67,6 +70,15 @@ def _added(tokenizer: str) -> re.Pattern | None:
     return re.compile("(" + "|".join(map(re.escape, tokens)) + ")") if tokens else None
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers, all lowest bytes first, which makes them much smaller."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def _blocks(docs: DataFrame, tokenizer: str, block_chars: int) -> DataFrame:
     """(block, doc, codes, words): a row per document and one per block with its words."""
     added = _added(tokenizer)
@@ -89,7 +101,7 @@ def _blocks(docs: DataFrame, tokenizer: str, block_chars: int) -> DataFrame:
                 text = texts[i].as_py() or ""
                 found = words_of(text, added)
                 held = [numbers.setdefault(w, len(numbers)) for w in found]
-                codes.append(zlib.compress(np.array(held, dtype="<u4").tobytes(), 1))
+                codes.append(_packed(np.array(held, dtype="<u4")))
                 size += len(text)
                 if size >= block_chars or i == len(texts) - 1:
                     n = len(codes)
@@ -107,44 +119,67 @@ def _blocks(docs: DataFrame, tokenizer: str, block_chars: int) -> DataFrame:
 
 
 def encode_words(places: DataFrame, tokenizer: str) -> DataFrame:
-    """(of, place, ids) for the rows (of, place, word); ids as little-endian
-    32-bit integers. Equal words lie side by side after one shuffle, so each is
-    encoded once and its ids go back to all its places. A word has one row per
-    block at most, which keeps frequent words from piling up."""
+    """(of, places, counts, ids) for the rows (of, place, word): packed numbers of
+    places in a block, of ids at each place, and the ids.
+
+    Equal words lie side by side after one shuffle, so each is encoded once and
+    its ids go back to all its places. A word has one row per block at most,
+    which keeps frequent words from piling up.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
-        bpe = Tokenizer.from_str(tokenizer)
+        bpe, held = Tokenizer.from_str(tokenizer), []
+
+        def settle() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held).combine_chunks()
+            words = table["word"].combine_chunks().dictionary_encode()
+            words = words.chunk(0) if isinstance(words, pa.ChunkedArray) else words
+            found = [e.ids for e in bpe.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
+            lengths = np.fromiter(map(len, found), dtype="<u4", count=len(found))
+            flat = np.fromiter(chain.from_iterable(found), dtype="<u4", count=lengths.sum())
+            blocks, at = table["of"].to_numpy(), table["place"].to_numpy().astype("<u4")
+            order = np.lexsort((at, blocks))
+            chosen = words.indices.to_numpy()[order]
+            cuts = np.flatnonzero(np.diff(blocks[order])) + 1
+            starts = np.cumsum(lengths, dtype=np.int64) - lengths
+            rows = []
+            for own, place in zip(np.split(chosen, cuts), np.split(at[order], cuts)):
+                rows.append((_packed(place), _packed(lengths[own]), _packed(flat[_ranges(starts[own], lengths[own])])))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(blocks[order][np.concatenate([[0], cuts])], pa.int64()), *(pa.array(c, pa.binary()) for c in zip(*rows))],
+                ["of", "places", "counts", "ids"])
+
         for batch in batches:
-            words = batch["word"].dictionary_encode()
-            found = bpe.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.array(e.ids, dtype="<u4").tobytes() for e in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["of"], batch["place"], ids.take(words.indices)], ["of", "place", "ids"])
+            held.append(batch)
+            if sum(map(len, held)) >= PACKED_PLACES:
+                yield settle()
+                held.clear()
+        if sum(map(len, held)):
+            yield settle()
+
+    return places.repartition("word").sortWithinPartitions("word").mapInArrow(
+        encode, "of long, places binary, counts binary, ids binary")
+
 
-    return places.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "of long, place int, ids binary")
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says, in one row."""
+    ends = np.cumsum(lengths, dtype=np.int64)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
 def _assemble(coded: pa.Table, ids: pa.Table) -> pa.Table:
     """Replace the word numbers of a block's documents by the words' ids."""
-    pieces = ids["ids"].combine_chunks()
-    if isinstance(pieces, pa.ChunkedArray):
-        pieces = pa.concat_arrays(pieces.chunks) if pieces.num_chunks else pa.array([], pa.binary())
-    bounds = np.frombuffer(pieces.buffers()[1], dtype=np.int32)[pieces.offset:pieces.offset + len(pieces) + 1] // 4 \
-        if len(pieces) else np.zeros(1, dtype=np.int32)
-    flat = np.frombuffer(pieces.buffers()[2] or b"", dtype="<u4") if len(pieces) else np.zeros(0, dtype="<u4")
-    start, length = np.zeros(len(pieces), dtype=np.int64), np.zeros(len(pieces), dtype=np.int64)
-    places = ids["place"].to_numpy()
-    start[places], length[places] = bounds[:-1], np.diff(bounds)
+    places, counts, flat = (np.concatenate([np.zeros(0, "<u4"), *map(_unpacked, ids[c].to_pylist())]) for c in ("places", "counts", "ids"))
+    start, length = np.zeros(len(places), dtype=np.int64), np.zeros(len(places), dtype=np.int64)
+    start[places], length[places] = np.cumsum(counts, dtype=np.int64) - counts, counts
     found = []
     for packed in coded["codes"].to_pylist():
-        codes = np.frombuffer(zlib.decompress(packed), dtype="<u4")
-        sizes = length[codes]
-        ends = np.cumsum(sizes)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[codes] - ends + sizes, sizes)
-        found.append(flat[at].astype(np.int32))
+        codes = _unpacked(packed)
+        found.append(flat[_ranges(start[codes], length[codes])].astype(np.int32))
     offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
     values = pa.array(np.concatenate(found) if found else np.zeros(0, dtype=np.int32), pa.int32())
     return pa.table({"doc": coded["doc"], "ids": pa.ListArray.from_arrays(pa.array(offsets), values)})
@@ -171,7 +206,7 @@ def _bucketed(blocks: DataFrame) -> DataFrame:
     spark, path = blocks.sparkSession, run_folder(blocks.sparkSession, "word-blocks")
     name = "word_blocks_" + path.rpartition("/")[2]
     (blocks.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
-     .option("path", path).saveAsTable(name))
+     .option("path", path).option("compression", "zstd").saveAsTable(name))
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return table
