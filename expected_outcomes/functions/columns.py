@@ -38,6 +38,14 @@ def interaction(a: str | Column, b: str | Column) -> Column:
     return (col(a) * col(b)).cast("double")
 
 
+def number(text: str | Column) -> Column:
+    """A plain decimal number as a double, else null. A cast alone would also
+    take suffixes such as `6.5d` and names such as `Infinity`."""
+    text = col(text)
+    plain = text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    return F.when(plain, text.try_cast("double"))
+
+
 def list_item(text: str | Column, index: int = 3) -> Column:
     """Number at position `index` (from 0) of a bracketed, comma-separated list.
 
@@ -46,8 +54,8 @@ def list_item(text: str | Column, index: int = 3) -> Column:
     the list is too short, or the item is not a finite number.
     """
     cleaned = F.replace(F.btrim(col(text), F.lit("[]")), F.lit(" "), F.lit(""))
-    value = F.get(F.split(cleaned, ",", -1), index).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    value = number(F.get(F.split(cleaned, ",", -1), index))
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
 def approach_closing(text: str | Column = "closestdefapproach", start: int = 0, end: int = 3) -> Column:

@@ -54,7 +54,7 @@ def apply_corrections(attempts: DataFrame, corrections: DataFrame,
     prior = (F.col(previous_col) if previous_col and previous_col in attempts.columns
              else F.lit(None).cast("bigint"))
     cols = []
-    for c in ATTEMPT_COLUMNS:
+    for c in ATTEMPT_COLUMNS + [c for c in attempts.columns if c not in [*ATTEMPT_COLUMNS, "last_correction_id"]]:
         if c in SHOT_CORRECTION_FIELDS:
             cols.append(F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c))
         else:
@@ -88,16 +88,20 @@ def upsert_records(attempts: DataFrame, records: DataFrame) -> DataFrame:
 
 def newer_records(records: DataFrame, current: DataFrame) -> DataFrame:
     """Feed records (one per id) that win against a current table holding one
-    row per id: the id is new, or the record arrived strictly later than the
-    stored row was ingested (a tie keeps the stored row). Returns complete
-    attempt rows with `origin` = 'feed'.
-
-    Only (id, ingested_at) of the current table are read, so the scan is two
-    columns wide whatever the table holds; the same decisions as
-    `upsert_records` when `current` has one row per id.
+    row per id: the id is new, or the record is newer than the stored row (a
+    tie keeps the stored row). Feed rows are compared by their offset, since
+    arrival times jitter, and rows of a batch by the time of ingestion. Returns
+    complete rows of the curated table with `origin` = 'feed'.
+
+    Only the compared columns of the current table are read, whatever else it
+    holds; the same decisions as `upsert_records` when `current` has one row
+    per id.
     """
-    stored = current.select("id", F.col("ingested_at").alias("_stored_at"))
+    offset = F.col("feed_offset") if "feed_offset" in current.columns else F.lit(None).cast("bigint")
+    stored = current.select("id", F.col("ingested_at").alias("_stored_at"), offset.alias("_stored_offset"))
     feed = records.withColumn("ingested_at", F.col("received_at"))
     return (feed.join(stored, on="id", how="left")
-            .where(F.col("_stored_at").isNull() | (F.col("ingested_at") > F.col("_stored_at")))
-            .select(*ATTEMPT_COLUMNS).withColumn("origin", F.lit("feed")))
+            .where(F.when(F.col("_stored_offset").isNotNull(), F.col("feed_offset") > F.col("_stored_offset"))
+                   .otherwise(F.col("_stored_at").isNull() | (F.col("ingested_at") > F.col("_stored_at"))))
+            .select(*ATTEMPT_COLUMNS, F.lit("feed").alias("origin"), "feed_offset",
+                    F.lit(None).cast("bigint").alias("last_correction_id")))

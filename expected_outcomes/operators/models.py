@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from expected_outcomes.schema import FEATURES, LABEL
+from expected_outcomes.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -55,16 +56,21 @@ def assembler(features: list[str] = FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
 
 
+#: Training rows in a partition, from which the number of partitions follows.
+ROWS_PER_PARTITION = 50_000
+
+
 def stable_layout(df: DataFrame, partitions: int | None = None, key: str = "id") -> DataFrame:
     """Hash-partition by key and sort within partitions.
 
     A seeded forest draws its bootstrap per partition in row order, so the
     same seed reproduces the same forest only on the same layout; this fixes
-    the layout independently of how the input arrived.
+    the layout independently of how the input arrived and of the session's
+    settings. The rows are written first, so that counting them costs nothing.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).sortWithinPartitions(key)
+    rows = materialize(df, "training-rows")
+    n = partitions or max(8, -(-rows.count() // ROWS_PER_PARTITION))
+    return rows.repartition(n, key).sortWithinPartitions(key)
 
 
 # ---------------------------------------------------------------- logistic

@@ -1,9 +1,7 @@
 """Data-quality reports on attempts: rule counts, schedule and roster checks.
 
-Joins to the schedule and the roster go through `join_dimension`, which
-broadcasts the dimension only after checking its row count against a bound
-and otherwise falls back to a shuffle join; the schedule grows with the
-seasons and is not assumed small.
+The schedule and the roster are joined without hints: Spark broadcasts them
+where their measured size allows it and otherwise splits skewed keys.
 """
 
 from __future__ import annotations
@@ -11,16 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DIMENSION_BROADCAST_ROWS = 2_000_000
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_broadcast_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Join a dimension table, broadcasting it only under a checked row bound."""
-    small = dim.count() <= max_broadcast_rows
-    return fact.join(F.broadcast(dim) if small else dim, on=on, how=how)
-
-
 def distinct_games(games: DataFrame) -> DataFrame:
     """The schedule with each listed-twice game once."""
     return games.dropDuplicates(["gameid"])
@@ -39,7 +27,7 @@ def validation_report(raw: DataFrame, current: DataFrame, games: DataFrame) -> D
                 .agg(F.sum(F.col("rows") - F.col("versions")).alias("exact_copy"),
                      F.sum(F.col("versions") - 1).alias("older_version")))
     known = distinct_games(games).select("gameid", F.lit(True).alias("_known"))
-    checked = join_dimension(current, known, on="gameid", how="left")
+    checked = current.join(known, on="gameid", how="left")
     null_feature = (F.col("outcome").isNull() | F.col("contested").isNull()
                     | F.col("closestdefdist").isNull() | F.col("dribblesbefore").isNull()
                     | F.col("shooterspeed").isNull())
@@ -65,7 +53,7 @@ def validation_report(raw: DataFrame, current: DataFrame, games: DataFrame) -> D
     # Nine rows in all: the window below spans the report, not attempts.
     report = Window.partitionBy(F.lit(0))
     return (delivery_rules.unionByName(current_rules)
-            .select("rule", "rows", (F.col("rows") / F.max("current").over(report)).alias("share")))
+            .select("rule", "rows", F.try_divide("rows", F.max("current").over(report)).alias("share")))
 
 
 def game_consistency(current: DataFrame, games: DataFrame) -> DataFrame:
@@ -74,7 +62,7 @@ def game_consistency(current: DataFrame, games: DataFrame) -> DataFrame:
     sched = distinct_games(games).select(
         "gameid", F.col("game_date").alias("_sched_date"), F.col("season").alias("_sched_season"),
         F.col("status").alias("_status"), F.lit(True).alias("_known"))
-    joined = join_dimension(current.select("id", "gameid", "game_date", "season"), sched,
+    joined = current.select("id", "gameid", "game_date", "season").join(sched,
                             on="gameid", how="left")
     problems = F.array(
         F.when(F.col("_known").isNull(), F.lit("unknown_game")),
@@ -115,7 +103,7 @@ def resolve_player_ids(current: DataFrame, players: DataFrame) -> DataFrame:
     # Null names match nothing; kept out of the join, they cannot pile up in
     # one task of a shuffle join.
     attempts = current.select("id", "player_name")
-    named = join_dimension(attempts.where(F.col("player_name").isNotNull()), names,
+    named = attempts.where(F.col("player_name").isNotNull()).join(names,
                            on="player_name", how="left")
     joined = named.unionByName(attempts.where(F.col("player_name").isNull()), allowMissingColumns=True)
     match = (F.when(F.col("player_name").isNull(), F.lit("null_name"))
@@ -150,7 +138,7 @@ def unknown_player_names(current: DataFrame, players: DataFrame) -> DataFrame:
     folded = players.select(_fold(F.col("player_name")).alias("_folded")).distinct() \
                     .withColumn("near_match", F.lit(True))
     unknown = counts.join(exact, on="player_name", how="left_anti")
-    hinted = join_dimension(unknown.withColumn("_folded", _fold(F.col("player_name"))), folded,
+    hinted = unknown.withColumn("_folded", _fold(F.col("player_name"))).join(folded,
                             on="_folded", how="left")
     return hinted.select("player_name", "attempts",
                          F.coalesce(F.col("near_match"), F.lit(False)).alias("near_match"))

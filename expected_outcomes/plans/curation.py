@@ -249,8 +249,6 @@ def apply_corrections_to_table(spark: SparkSession, path: str, corrections: Data
     their old version and deleted attempts are removed. Applying the same
     batch again leaves the table unchanged.
     """
-    if "last_correction_id" not in read_curated(spark, path).columns:
-        raise ValueError("the curated table has no last_correction_id column")
     ids = corrections.select(F.col("shot_id").alias("id")).distinct()
     targets = rows_of_ids(spark, path, ids)
     corrected = merge.apply_corrections(targets, corrections)
@@ -268,9 +266,9 @@ def merge_shot_corrections(spark: SparkSession, tables_dir: str, out: str | None
     out = out or run_folder(spark, "merge_shot_corrections")
     path = f"{out}/attempts"
     current = src.load_current_attempts(spark, tables_dir)
-    write_curated(current.withColumn("last_correction_id", F.lit(None).cast("bigint")), path)
+    write_curated(current, path)
     corrections = src.read_table(spark, tables_dir, "shot_corrections")
-    write_table(merge.unmatched_corrections(current, corrections), f"{out}/unmatched_corrections")
+    write_table(merge.unmatched_corrections(read_curated(spark, path), corrections), f"{out}/unmatched_corrections")
     apply_corrections_to_table(spark, path, corrections)
     return read_curated(spark, path, ATTEMPT_COLUMNS + ["last_correction_id"])
 
@@ -296,8 +294,7 @@ def upsert_feed_into_attempts(spark: SparkSession, tables_dir: str, out: str | N
     the newer delivery wins and `origin` tells which side a row came from."""
     out = out or run_folder(spark, "upsert_feed_into_attempts")
     path = f"{out}/attempts"
-    current = src.load_current_attempts(spark, tables_dir).withColumn("origin", F.lit("batch"))
-    write_curated(current, path)
+    write_curated(src.load_current_attempts(spark, tables_dir), path)
     records = accepted_feed_records(src.read_table(spark, tables_dir, "shot_feed"))
     upsert_feed_records(spark, path, records)
     return read_curated(spark, path, ATTEMPT_COLUMNS + ["origin"])

@@ -170,10 +170,16 @@ DROP_INCOMPLETE_ROWS_SQL = _numbered(
     + " FROM numbered")
 
 
-def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def drop_incomplete_rows(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """For each valid attempt: kept, and how many of the label and 14
-    features are null. Rows with kept = false are the ones dropped."""
-    return prepare.mark_incomplete(numbered_attempts(spark, tables_dir)).select("id", "kept", "missing")
+    features are null. Rows with kept = false are the ones dropped; how many
+    they are is written to `dropped_rows` beside the marks."""
+    out = out or run_folder(spark, "drop_incomplete_rows")
+    write_table(prepare.mark_incomplete(numbered_attempts(spark, tables_dir)).select("id", "kept", "missing"),
+                f"{out}/marks")
+    marks = spark.read.parquet(f"{out}/marks")
+    write_table(marks.agg(F.count_if(~F.col("kept")).alias("dropped_rows")), f"{out}/dropped_rows")
+    return marks
 
 
 FEATURE_MATRIX_SQL = _prepared(

@@ -25,6 +25,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | str) -> DataFrame:
+    """The same table as a stream of its files, be it one file or a folder of parts.
+
+    Spark streams folders only, so a single file is picked out of its parent."""
+    path = table_path(tables_dir, name)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if files.getFileStatus(target).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
 def read_source(spark: SparkSession, path: str | None, fmt: str = "parquet", **options) -> DataFrame:
     """Any Spark source: a path with a format (parquet, csv, json, orc), a
     catalog table when `fmt` is "table", or a database table through
@@ -44,10 +57,13 @@ def read_source(spark: SparkSession, path: str | None, fmt: str = "parquet", **o
 def conform(df: DataFrame, fields=ATTEMPT_FIELDS) -> DataFrame:
     """Cast each listed column to its type, in order; NaN becomes null.
 
-    Columns missing from the source are added as nulls, so a narrower export
-    still loads. Unlisted columns are dropped.
+    Names match ignoring case. Columns missing from the source are added as
+    nulls, so a narrower export still loads, but a source without the key `id`
+    is refused. Unlisted columns are dropped.
     """
-    present = set(df.columns)
+    present = {c.lower() for c in df.columns}
+    if "id" not in present:
+        raise ValueError(f"the source has no column id, only {', '.join(df.columns)}")
     cols = []
     for name, dtype in fields:
         c = F.col(name).cast(dtype) if name in present else F.lit(None).cast(dtype)

@@ -12,34 +12,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from expected_outcomes.sources.storage import materialize, replace_partitions, write_table
+from expected_outcomes.sources.storage import discard, materialize, replace_partitions, write_table
 
 PARTITION_BY = ("season",)
 
+#: What the table keeps beside the attempt's own columns, so that batches, the
+#: feed and corrections can all be applied to it: the side a row came from, its
+#: place in the feed, and the last correction applied.
+TRACKING = {"origin": F.lit, "feed_offset": lambda _: F.lit(None).cast("bigint"),
+            "last_correction_id": lambda _: F.lit(None).cast("bigint")}
+
 
 def write_curated(df: DataFrame, path: str) -> None:
-    """Write the curated table, replacing the previous one."""
-    write_table(df, path, PARTITION_BY)
+    """Write the curated table, replacing the previous one. Tracking columns
+    that `df` lacks are those of rows from a batch delivery."""
+    missing = {name: value("batch") for name, value in TRACKING.items() if name not in df.columns}
+    write_table(df.withColumns(missing), path, PARTITION_BY)
 
 
-def read_curated(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_curated(spark: SparkSession, path: str, columns: list[str] | None = None, key: str = "id") -> DataFrame:
     """The curated table; partition columns read back last unless `columns`
-    gives the order."""
-    df = spark.read.parquet(path)
+    gives the order. Rows without a key only mark emptied partitions."""
+    df = spark.read.parquet(path).where(F.col(key).isNotNull())
     return df.select(*columns) if columns else df
 
 
-def partition_filter(df: DataFrame, partition_by: tuple[str, ...] = PARTITION_BY) -> Column:
-    """A filter on the partition columns that keeps exactly the partitions
-    of the rows of `df`. The distinct partition values are a handful (one
-    per season touched), not data, so they are fetched to the driver and
-    become a static filter that prunes the scan before any row is read."""
-    values = df.select(*partition_by).distinct().collect()
+def partition_values(df: DataFrame, partition_by: tuple[str, ...] = PARTITION_BY) -> set[tuple]:
+    """The distinct partition values of the rows: a handful (one per season
+    touched), not data, so they are fetched to the driver."""
+    return {tuple(row) for row in df.select(*partition_by).distinct().collect()}
+
+
+def partition_filter(values: set[tuple], partition_by: tuple[str, ...] = PARTITION_BY) -> Column:
+    """A static filter that keeps exactly these partitions and prunes the scan
+    before any row is read."""
     keep = F.lit(False)
-    for row in values:
+    for value in values:
         match = F.lit(True)
-        for c in partition_by:
-            match = match & F.col(c).eqNullSafe(F.lit(row[c]))
+        for c, v in zip(partition_by, value):
+            match = match & F.col(c).eqNullSafe(F.lit(v))
         keep = keep | match
     return keep
 
@@ -49,9 +60,9 @@ def rows_of_ids(spark: SparkSession, path: str, ids: DataFrame, key: str = "id",
     """The stored rows of the given ids. A narrow pass over the key and
     partition columns finds the partitions that hold them; only those are
     read in full."""
-    table = read_curated(spark, path)
+    table = read_curated(spark, path, key=key)
     located = table.select(key, *partition_by).join(ids.select(key), on=key, how="left_semi")
-    return table.where(partition_filter(located, partition_by)).join(ids.select(key), on=key, how="left_semi")
+    return table.where(partition_filter(partition_values(located, partition_by), partition_by)).join(ids.select(key), on=key, how="left_semi")
 
 
 def upsert_curated(spark: SparkSession, path: str, changed: DataFrame,
@@ -64,7 +75,7 @@ def upsert_curated(spark: SparkSession, path: str, changed: DataFrame,
     the shared folder first, because the write replaces files the merge
     reads. Running the same upsert twice leaves the same table.
     """
-    table = read_curated(spark, path)
+    table = read_curated(spark, path, key=key)
     columns = table.columns
     changed = changed.select(*columns)
     touched = changed.select(key)
@@ -72,12 +83,15 @@ def upsert_curated(spark: SparkSession, path: str, changed: DataFrame,
         touched = touched.unionByName(removed_ids.select(key))
     touched = touched.distinct()
     old_parts = table.select(key, *partition_by).join(touched, on=key, how="left_semi").select(*partition_by)
-    parts = partition_filter(old_parts.unionByName(changed.select(*partition_by)), partition_by)
-    untouched_rows = table.where(parts).join(touched, on=key, how="left_anti")
+    parts = partition_values(old_parts.unionByName(changed.select(*partition_by)), partition_by)
+    untouched_rows = table.where(partition_filter(parts, partition_by)).join(touched, on=key, how="left_anti")
     merged = materialize(untouched_rows.unionByName(changed))
-    replace_partitions(merged, path, partition_by)
-
-
-def changed_ids(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:
-    """Ids present in `before` and missing from `after`."""
-    return before.select(key).join(after.select(key), on=key, how="left_anti")
+    rows = merged
+    # Only partitions with rows are overwritten. One that lost its last row gets
+    # a row without a key, which readers leave out, in the same commit.
+    emptied = parts - partition_values(merged, partition_by)
+    if emptied:
+        marks = spark.createDataFrame(list(emptied), table.select(*partition_by).schema)
+        rows = merged.unionByName(marks, allowMissingColumns=True)
+    replace_partitions(rows, path, partition_by)
+    discard(merged)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from expected_outcomes.functions.columns import number
 from expected_outcomes.schema import FEED_FIELDS
 
 FEED_SCHEMA = T.StructType([
@@ -45,8 +46,7 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.IntegerType):
         return _integer(text, "int")
     if isinstance(dtype, T.DoubleType):
-        v = text.try_cast("double")
-        return F.when(~F.isnan(v), v)
+        return number(text)
     if isinstance(dtype, T.DateType):
         return F.when(text.rlike(_DATE), F.try_to_date(text, "yyyy-MM-dd"))
     return text
@@ -61,7 +61,10 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     step is computed once per line and referenced, not recomputed, and
     filters on the result stay above the parse.
     """
-    parsed = F.from_json(F.col("payload"), T.MapType(T.StringType(), T.StringType()))
+    # Read as the only item of a list: anything after the object breaks the list or adds to it.
+    items = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")),
+                        T.ArrayType(T.MapType(T.StringType(), T.StringType())), {"allowSingleQuotes": "false"})
+    parsed = F.transform(F.array(items), lambda one: F.when(F.size(one) == 1, one[0]))[0]
     complete = F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*$")
     base = ["feed_offset", "received_at", "source", "payload"]
     lines = (feed.select(*base, parsed.alias("_map"), complete.alias("_complete"))

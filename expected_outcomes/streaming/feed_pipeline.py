@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from expected_outcomes.functions.columns import shot_value
 from expected_outcomes.operators.prepare import valid_clock
@@ -35,12 +36,14 @@ from expected_outcomes.schema import FEED_FIELDS
 from expected_outcomes.sources.curated import upsert_curated
 from expected_outcomes.sources.feed import (FEED_SCHEMA, latest_per_id, parse_feed,
                                             quarantined_lines, valid_records)
-from expected_outcomes.sources.storage import (materialize, read_table_if_exists,
+from expected_outcomes.sources.storage import (discard, materialize, read_table_if_exists,
                                                write_table)
 
 log = logging.getLogger(__name__)
 
-RECORD_COLUMNS = [name for name, _ in FEED_FIELDS] + ["feed_offset", "received_at"]
+RECORD_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in FEED_FIELDS]
+                             + [T.StructField("feed_offset", T.LongType()), T.StructField("received_at", T.TimestampType())])
+RECORD_COLUMNS = RECORD_SCHEMA.names
 
 # A scorer adds a `pred` column (make probability) to feed records.
 Scorer = Callable[[DataFrame], DataFrame]
@@ -73,7 +76,9 @@ def _replace_small_table(spark: SparkSession, path: str, fresh: DataFrame, touch
     read first, so the merged rows are checkpointed before the overwrite."""
     old = read_table_if_exists(spark, path)
     merged = fresh if old is None else old.join(touched, on=key, how="left_anti").unionByName(fresh)
-    write_table(materialize(merged).coalesce(1), path)
+    merged = materialize(merged)
+    write_table(merged.coalesce(1), path)
+    discard(merged)
 
 
 def game_totals(scored: DataFrame) -> DataFrame:
@@ -117,17 +122,24 @@ class FeedPipeline:
             records = materialize(latest_per_id(valid_records(parsed)))
         finally:
             parsed.unpersist()
-        stored = read_table_if_exists(spark, self.accepted_path)
-        # The stored versions of this batch's ids: only the columns the
-        # upserts compare or touch, so the scan reads four columns.
-        previous = (None if stored is None else
-                    materialize(stored.select("id", "feed_offset", "gameid", "player_name")
-                                .join(records.select("id"), on="id", how="left_semi")))
-        self._upsert_accepted(spark, records, stored, previous)
+        previous = self._replaced(spark, records, batch_id)
+        self._upsert_accepted(spark, records, previous)
         if self.curated_path:
             upsert_feed_records(spark, self.curated_path, records)
         if self.scorer is not None:
             self._refresh_summaries(spark, records, previous)
+        discard(records)
+
+    def _replaced(self, spark: SparkSession, records: DataFrame, batch_id: int) -> DataFrame:
+        """The versions of this batch's ids from before the batch: only the
+        columns the upserts compare or touch. They are kept under the batch's
+        id, because a replay after a failure finds some tables updated already
+        and could no longer tell whose totals have to change."""
+        path = f"{self.out}/replaced/{batch_id}"
+        if read_table_if_exists(spark, path) is None:
+            write_table(self.accepted(spark).select("id", "feed_offset", "gameid", "player_name")
+                        .join(records.select("id"), on="id", how="left_semi"), path)
+        return spark.read.parquet(path)
 
     def _write_health(self, parsed: DataFrame, batch_id: int) -> None:
         hour = F.window("received_at", "1 hour").start.alias("window_start")
@@ -139,11 +151,10 @@ class FeedPipeline:
         _write_batch_partition(lines, f"{self.out}/health_lines", batch_id)
         _write_batch_partition(ids, f"{self.out}/health_ids", batch_id)
 
-    def _upsert_accepted(self, spark: SparkSession, records: DataFrame,
-                         stored: DataFrame | None, previous: DataFrame | None) -> None:
+    def _upsert_accepted(self, spark: SparkSession, records: DataFrame, previous: DataFrame) -> None:
         """Keep the greatest feed offset per id; a replayed batch ties and
         changes nothing."""
-        if stored is None:
+        if read_table_if_exists(spark, self.accepted_path) is None:
             write_table(records.select(*RECORD_COLUMNS), self.accepted_path, ("season",))
             return
         newer = (records.join(previous.select("id", F.col("feed_offset").alias("_stored_offset")),
@@ -152,18 +163,15 @@ class FeedPipeline:
                  .select(*RECORD_COLUMNS))
         upsert_curated(spark, self.accepted_path, newer, key="id", partition_by=("season",))
 
-    def _refresh_summaries(self, spark: SparkSession, records: DataFrame,
-                           previous: DataFrame | None) -> None:
+    def _refresh_summaries(self, spark: SparkSession, records: DataFrame, previous: DataFrame) -> None:
         """Rescore the games this batch touched, including the game of any
         record it replaced (a new record can shift the shot numbers of others
         in its game), and keep `scored/` current. Game totals come from the
         rescored games; the rows of touched players are recomputed from
         `scored/`, whose other games' scores have not changed, so a player's
         history is read but never scored again."""
-        touched = records.select("gameid", "player_name")
-        if previous is not None:
-            touched = touched.unionByName(previous.select("gameid", "player_name"))
-        kept = valid_clock(spark.read.parquet(self.accepted_path))
+        touched = records.select("gameid", "player_name").unionByName(previous.select("gameid", "player_name"))
+        kept = valid_clock(self.accepted(spark))
         games = touched.select("gameid").distinct()
         names = touched.where(F.col("player_name").isNotNull()).select("player_name").distinct()
         scored_games = materialize(self._scored(kept.join(games, on="gameid", how="left_semi")))
@@ -172,6 +180,7 @@ class FeedPipeline:
         scored_names = self.scores(spark).join(names, on="player_name", how="left_semi")
         _replace_small_table(spark, f"{self.out}/player_leaderboard", player_board(scored_names),
                              names, ["player_name"])
+        discard(scored_games)
 
     def _upsert_scores(self, spark: SparkSession, records: DataFrame, scored_games: DataFrame) -> None:
         """Keep `scored/`: the make probability of every accepted record that
@@ -192,20 +201,27 @@ class FeedPipeline:
 
     # ------------------------------------------------------------ results
 
+    def _table(self, spark: SparkSession, name: str, schema: T.StructType | str) -> DataFrame:
+        """A table the stream keeps; empty as long as no batch had rows for it."""
+        found = read_table_if_exists(spark, f"{self.out}/{name}")
+        return spark.createDataFrame([], schema) if found is None else found
+
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return (spark.read.parquet(f"{self.out}/quarantine")
+        return (self._table(spark, "quarantine", "feed_offset long, received_at timestamp, source string, "
+                                                 "payload string, reason string")
                 .select("feed_offset", "received_at", "source", "payload", "reason"))
 
     def accepted(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.accepted_path).select(*RECORD_COLUMNS)
+        return self._table(spark, "accepted", RECORD_SCHEMA).where(F.col("id").isNotNull()).select(*RECORD_COLUMNS)
 
     def hourly_health(self, spark: SparkSession) -> DataFrame:
         """Per source and hour: lines, invalid lines and distinct valid ids,
         summed over every batch so far."""
-        lines = (spark.read.parquet(f"{self.out}/health_lines")
+        hour = "source string, window_start timestamp"
+        lines = (self._table(spark, "health_lines", f"{hour}, lines long, invalid_lines long")
                  .groupBy("source", "window_start")
                  .agg(F.sum("lines").alias("lines"), F.sum("invalid_lines").alias("invalid_lines")))
-        ids = (spark.read.parquet(f"{self.out}/health_ids")
+        ids = (self._table(spark, "health_ids", f"{hour}, id long")
                .groupBy("source", "window_start")
                .agg(F.countDistinct("id").alias("attempts")))
         return (lines.join(ids, on=["source", "window_start"], how="left")
@@ -219,7 +235,8 @@ class FeedPipeline:
         return spark.read.parquet(f"{self.out}/player_leaderboard")
 
     def scores(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.out}/scored").select(*RECORD_COLUMNS, "pred")
+        scored = self._table(spark, "scored", T.StructType([*RECORD_SCHEMA, T.StructField("pred", T.DoubleType())]))
+        return scored.where(F.col("id").isNotNull()).select(*RECORD_COLUMNS, "pred")
 
 
 def run_until_caught_up(pipeline: FeedPipeline, lines: DataFrame, checkpoint: str,

@@ -17,11 +17,11 @@ from expected_outcomes.operators.prepare import drop_incomplete, with_derived_fe
 from expected_outcomes.plans.curation import MERGE_SHOT_CORRECTIONS_SQL, apply_corrections_to_table
 from expected_outcomes.plans.forest import forest_on_tables
 from expected_outcomes.schema import FEED_FIELDS
-from expected_outcomes.sources.attempts import load_current_attempts
+from expected_outcomes.sources.attempts import load_current_attempts, stream_table
 from expected_outcomes.sources.curated import read_curated, write_curated
-from expected_outcomes.sources.feed import PARSED_FEED_SQL
-from expected_outcomes.sources.storage import run_folder
-from expected_outcomes.streaming.feed_pipeline import FeedPipeline, Scorer, feed_stream, run_until_caught_up
+from expected_outcomes.sources.feed import FEED_SCHEMA, PARSED_FEED_SQL
+from expected_outcomes.sources.storage import read_table_if_exists, run_folder
+from expected_outcomes.streaming.feed_pipeline import FeedPipeline, Scorer, run_until_caught_up
 
 CORRECTION_SCHEMA = ("correction_id bigint, shot_id bigint, corrected_at timestamp, action string, "
                      "outcome int, fouled int, shotclock double, note string")
@@ -33,11 +33,18 @@ def run_feed(spark: SparkSession, tables_dir: str, out: str, curated_path: str |
              scorer: Scorer | None = None, health: bool = True) -> FeedPipeline:
     """Stream the folder's `shot_feed` table through the feed pipeline."""
     pipeline = FeedPipeline(out=out, curated_path=curated_path, scorer=scorer, health=health)
-    lines = feed_stream(spark, tables_dir, glob="shot_feed.parquet")
+    lines = stream_table(spark, tables_dir, "shot_feed", FEED_SCHEMA)
     run_until_caught_up(pipeline, lines, f"{out}/_checkpoint")
     return pipeline
 
 
+def _curated_once(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Create the curated table from current attempts on the first call; later
+    calls go on with what the stream has made of it."""
+    if read_table_if_exists(spark, path) is None:
+        write_curated(load_current_attempts(spark, tables_dir), path)
+
+
 STREAM_SHOT_FEED_SQL = PARSED_FEED_SQL + f"SELECT {_FIELDS}, feed_offset, received_at FROM accepted_feed"
 
 
@@ -47,7 +54,7 @@ def stream_shot_feed(spark: SparkSession, tables_dir: str, out: str | None = Non
     attempts table (created here from current attempts)."""
     out = out or run_folder(spark, "stream_shot_feed")
     curated = f"{out}/attempts"
-    write_curated(load_current_attempts(spark, tables_dir).withColumn("origin", F.lit("batch")), curated)
+    _curated_once(spark, tables_dir, curated)
     return run_feed(spark, tables_dir, out, curated_path=curated).accepted(spark)
 
 
@@ -104,10 +111,8 @@ def stream_apply_corrections(spark: SparkSession, tables_dir: str, out: str | No
     committed batches, and a replayed batch changes nothing."""
     out = out or run_folder(spark, "stream_apply_corrections")
     curated = f"{out}/attempts"
-    current = load_current_attempts(spark, tables_dir)
-    write_curated(current.withColumn("last_correction_id", F.lit(None).cast("bigint")), curated)
-    corrections = (spark.readStream.schema(CORRECTION_SCHEMA)
-                   .option("pathGlobFilter", "shot_corrections.parquet").parquet(tables_dir))
+    _curated_once(spark, tables_dir, curated)
+    corrections = stream_table(spark, tables_dir, "shot_corrections", CORRECTION_SCHEMA)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         apply_corrections_to_table(spark, curated, batch)
