@@ -24,6 +24,8 @@ BUCKETS = 1 << 18
 RATED_ROWS = 20_000
 #: A feature needs this many rated texts to get a weight.
 LEAST_TEXTS = 5
+#: Texts whose features a fitting step takes at a time, which bounds its memory.
+STEP_TEXTS = 1000
 
 _SHAPE = str.maketrans({c: "a" if c.islower() else "A" for c in map(chr, range(65, 592)) if c.isalpha()}
                        | dict.fromkeys("0123456789", "0"))
@@ -70,17 +72,20 @@ def fit_ordinal(texts: list[np.ndarray], grades: np.ndarray, levels: int,
     flat = np.concatenate(texts)
     common = np.bincount(flat, minlength=BUCKETS) >= min(LEAST_TEXTS, len(texts))
     columns = np.flatnonzero(common)
-    column_of = np.full(BUCKETS, -1)
+    column_of = np.full(BUCKETS, -1, dtype=np.int32)
     column_of[columns] = np.arange(len(columns))
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])[common[flat]]
-    flat, n = column_of[flat[common[flat]]], len(texts)
+    n, held = len(texts), common[flat]
+    rows = np.repeat(np.arange(n, dtype=np.int32), [len(t) for t in texts])[held]
+    flat = column_of[flat[held]]
+    bounds = np.searchsorted(rows, [*range(0, n, STEP_TEXTS), n])
+    parts = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:])]
     # Thresholds: the first, then the logarithms of the gaps, which keeps their order.
     x = np.concatenate([np.zeros(len(columns)), even[:1], np.log(np.diff(even))])
     first, second = np.zeros_like(x), np.zeros_like(x)
     for step in range(1, steps + 1):
         w, gaps = x[:len(columns)], np.exp(x[len(columns) + 1:])
         cuts = np.cumsum(np.concatenate([x[len(columns):len(columns) + 1], gaps]))
-        scores = np.bincount(rows, w[flat], n)
+        scores = sum(np.bincount(rows[p], w[flat[p]], n) for p in parts)
         below = np.column_stack([np.zeros(n), _sigmoid(cuts - scores[:, None]), np.ones(n)])
         slope = below * (1 - below)
         at = np.arange(n)
@@ -88,7 +93,8 @@ def fit_ordinal(texts: list[np.ndarray], grades: np.ndarray, levels: int,
         up, down = slope[at, grades + 1] / chance, slope[at, grades] / chance
         by_cut = np.bincount(grades, -up, levels)[:-1] + np.bincount(grades, down, levels)[1:]
         tail = np.cumsum(by_cut[::-1])[::-1] / n
-        gradient = np.concatenate([np.bincount(flat, (up - down)[rows], len(columns)) / n + penalty * w,
+        pull = sum(np.bincount(flat[p], (up - down)[rows[p]], len(columns)) for p in parts)
+        gradient = np.concatenate([pull / n + penalty * w,
                                    tail[:1], tail[1:] * gaps])
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient ** 2
@@ -115,10 +121,10 @@ def fit(docs: DataFrame, grades: DataFrame, levels: int, id_column: str = "doc_i
     rated = rated.orderBy(F.xxhash64("id"), "id").limit(rated_rows)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # The ratings are bounded by `rated_rows`, so the texts stay where they are.
-    sample = texts.join(F.broadcast(rated), "id").select("id", "grade", _hashed("text").alias("found")).toPandas()
-    sample = sample.assign(n=sample["found"].map(len)).sort_values(["id", "n"], kind="stable")
-    return fit_ordinal([np.asarray(f, dtype=np.int64) for f in sample["found"]],
-                       sample["grade"].to_numpy(dtype=np.int64), levels)
+    sample = texts.join(F.broadcast(rated), "id").select("id", "grade", _hashed("text").alias("found")).toArrow().combine_chunks()
+    hashed = [found.values.to_numpy() for found in sample["found"]]
+    order = np.lexsort((list(map(len, hashed)), sample["id"].to_numpy()))
+    return fit_ordinal([hashed[i] for i in order], sample["grade"].to_numpy()[order].astype(np.int64), levels)
 
 
 def reaches(text: Column, model: OrdinalModel) -> Column:
