@@ -29,7 +29,7 @@ import numpy as np
 import pandas as pd
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
@@ -46,6 +46,9 @@ DEPTH_GRID = [2, 3, 4, 5]
 TUNED_TREES = 200
 TUNED_DEPTH = 5
 FOREST_SEED = 7
+BOOSTED_TREES = 50
+BOOSTED_DEPTH = 4
+BOOSTED_RATE = 0.2
 
 
 def with_label(df: DataFrame, label: str = LABEL) -> DataFrame:
@@ -130,7 +133,7 @@ def _newton_step_sums(rows: DataFrame, fit: LogisticFit,
 
 
 def newton_refine(rows: DataFrame, fit: LogisticFit, label: str = LABEL, c: float = 1.0,
-                  max_steps: int = 25, tol: float = 1e-12) -> LogisticFit:
+                  max_steps: int = 50, tol: float = 1e-12, enough: float = 1e-6) -> LogisticFit:
     """Polish a logistic fit with Newton steps on
     0.5 |w|^2 + C * sum(log-loss), the intercept unpenalised.
 
@@ -144,7 +147,9 @@ def newton_refine(rows: DataFrame, fit: LogisticFit, label: str = LABEL, c: floa
     far from the minimum still converges; near it the full step is taken
     and convergence is quadratic. The tolerance is on each step relative to
     max(1, |coefficient|); summing millions of rows leaves noise not far
-    below it, so a tighter one would only spend passes.
+    below it, so a tighter one would only spend passes. After `max_steps`
+    trial points a fit whose next step is within `enough` is still returned;
+    otherwise the fit has not converged and an error says so.
     """
     k = len(fit.features) + 1
     penalty = np.eye(k)
@@ -163,7 +168,8 @@ def newton_refine(rows: DataFrame, fit: LogisticFit, label: str = LABEL, c: floa
     while steps < max_steps:
         g = penalty @ beta + c * grad
         step = np.linalg.solve(penalty + c * hess, g)
-        small = np.max(np.abs(step) / np.maximum(1.0, np.abs(beta))) < tol
+        left = np.max(np.abs(step) / np.maximum(1.0, np.abs(beta)))
+        small = left < tol
         t = 1.0
         while True:
             steps += 1
@@ -182,7 +188,8 @@ def newton_refine(rows: DataFrame, fit: LogisticFit, label: str = LABEL, c: floa
         beta, loss, grad, hess, value = trial, t_loss, t_grad, t_hess, t_value
         if np.max(np.abs(t * step) / np.maximum(1.0, np.abs(beta))) < tol:
             return fit
-    log.warning("Newton refinement stopped after %d steps before reaching the tolerance", steps)
+    if left > enough:
+        raise RuntimeError(f"the logistic fit did not converge in {steps} steps; its last step was {left:.1e}")
     return fit
 
 
@@ -254,6 +261,22 @@ def forest_probability(model: PipelineModel, df: DataFrame, out: str = "pred") -
     return scored.drop("features", "pred_label")
 
 
+def fit_boosted(train: DataFrame, trees: int = BOOSTED_TREES, depth: int = BOOSTED_DEPTH,
+                rate: float = BOOSTED_RATE, seed: int = FOREST_SEED, features: list[str] = FEATURES,
+                label: str = LABEL) -> PipelineModel:
+    """Gradient-boosted trees: each tree is fitted to what the earlier ones
+    leave unexplained and added with weight `rate`."""
+    boosted = GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=depth,
+                            stepSize=rate, seed=seed, checkpointInterval=10)
+    return Pipeline(stages=[assembler(features), boosted]).fit(stable_layout(with_label(train, label)))
+
+
+def boosted_probability(model: PipelineModel, df: DataFrame, out: str = "pred") -> DataFrame:
+    """Make probability of each row under fitted boosted trees."""
+    scored = model.transform(df).withColumn(out, vector_to_array("probability")[1])
+    return scored.drop("features", "rawPrediction", "probability", "prediction")
+
+
 def feature_importances(spark: SparkSession, model: PipelineModel,
                         features: list[str] = FEATURES) -> DataFrame:
     """Mean impurity decrease per feature, normalised to sum to 1."""
@@ -378,21 +401,18 @@ def sigmoid_probability(model: PipelineModel, df: DataFrame, out: str) -> DataFr
 
 def sigmoid_calibrated(train_with_folds: DataFrame, test: DataFrame, trees: int = TUNED_TREES,
                        depth: int = TUNED_DEPTH, seed: int = FOREST_SEED, k: int = 5,
-                       fold_col: str = "fold", key: str = "id") -> DataFrame:
+                       fold_col: str = "fold") -> DataFrame:
     """Five-fold Platt scaling of the forest, averaged over folds.
 
     For each fold: fit a forest on the other folds, fit a sigmoid from its
-    score to the outcome on this fold, and apply both to the test rows. The
-    result is (key, calibrated), the mean of the k calibrated outputs.
+    score to the outcome on this fold, and apply both to the test rows. Each
+    fold adds a column to the test rows, which get `calibrated`, the mean of
+    the k columns, without a shuffle.
     """
-    parts = []
+    folds = [f"_fold{fold}" for fold in range(k)]
     for fold in range(k):
         model = fit_forest(train_with_folds.where(F.col(fold_col) != fold), trees, depth, seed + fold)
         held = forest_probability(model, train_with_folds.where(F.col(fold_col) == fold))
         sigmoid = fit_sigmoid(with_label(held), "pred")
-        test_scored = forest_probability(model, test).select(key, "pred")
-        parts.append(sigmoid_probability(sigmoid, test_scored, "calibrated").select(key, "calibrated"))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked.groupBy(key).agg(F.avg("calibrated").alias("calibrated"))
+        test = sigmoid_probability(sigmoid, forest_probability(model, test), folds[fold]).drop("pred")
+    return test.withColumn("calibrated", sum(map(F.col, folds), F.lit(0.0)) / k).drop(*folds)

@@ -70,6 +70,16 @@ def prepared_attempts(spark: SparkSession, tables_dir: str, extra: tuple[str, ..
     return prepare.prepare_features(src.load_current_attempts(spark, tables_dir), extra)
 
 
+def prepared_from(attempts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Model-ready rows from any stored table of attempts: one that
+    `prepare_shot_features` wrote is taken as it is, raw deliveries and the
+    curated table are prepared first."""
+    wanted = [*PREPARED_COLUMNS, *extra]
+    if set(wanted) <= set(attempts.columns):
+        return attempts.select(*wanted)
+    return prepare.prepare_features(src.current_attempts(attempts), extra)
+
+
 def non_foul_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.non_foul(prepared_attempts(spark, tables_dir))
 

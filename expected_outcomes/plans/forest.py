@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from expected_outcomes.operators import metrics, models, sampling, summaries
 from expected_outcomes.operators.prepare import non_foul_condition
-from expected_outcomes.plans.features import prepared_attempts
+from expected_outcomes.plans.features import prepared_attempts, prepared_from
 from expected_outcomes.schema import PREPARED_COLUMNS
 from expected_outcomes.sources.exports import write_csv_file, write_csv_folder
 from expected_outcomes.sources.storage import materialize, run_folder, write_table
@@ -69,6 +69,12 @@ def forest_on_tables(spark: SparkSession, tables_dir: str, trees: int | None = m
     return fit_on_split(rows, trees, depth, seed)
 
 
+def forest_on_attempts(attempts: DataFrame, trees: int | None = models.TUNED_TREES,
+                       depth: int | None = models.TUNED_DEPTH, seed: int = models.FOREST_SEED) -> ForestFit:
+    """The same from a stored table: raw deliveries, curated or prepared attempts."""
+    return fit_on_split(materialize(split_rows(prepared_from(attempts))), trees, depth, seed)
+
+
 def score_rows(fit: ForestFit) -> DataFrame:
     """Every prepared attempt with split, pred and diff, scored once."""
     scored = models.forest_probability(fit.model, fit.rows)
@@ -133,24 +139,22 @@ def forest_metrics_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calibrated_hold_out(spark: SparkSession, tables_dir: str, trees: int = models.TUNED_TREES,
                         depth: int = models.TUNED_DEPTH,
-                        seed: int = models.FOREST_SEED) -> tuple[DataFrame, DataFrame]:
-    """The hold-out rows, and (id, raw, calibrated) for each of them: the
-    forest's probability and its five-fold sigmoid-calibrated version."""
+                        seed: int = models.FOREST_SEED) -> DataFrame:
+    """The hold-out rows with `raw`, the forest's probability, and
+    `calibrated`, its five-fold sigmoid-calibrated version."""
     rows = materialize(split_rows(prepared_attempts(spark, tables_dir)))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     folded = materialize(sampling.stratified_folds(train))
-    raw = models.forest_probability(models.fit_forest(train, trees, depth, seed), test) \
-                .select("id", F.col("pred").alias("raw"))
-    calibrated = models.sigmoid_calibrated(folded, test, trees, depth, seed)
-    return test, raw.join(calibrated, on="id", how="inner").select("id", "raw", "calibrated")
+    scored = models.forest_probability(models.fit_forest(train, trees, depth, seed), test, "raw")
+    return models.sigmoid_calibrated(folded, scored, trees, depth, seed)
 
 
 def sigmoid_calibration(spark: SparkSession, tables_dir: str, trees: int = models.TUNED_TREES,
                         depth: int = models.TUNED_DEPTH, seed: int = models.FOREST_SEED) -> DataFrame:
     """Hold-out attempts with the raw forest probability and its five-fold
     sigmoid-calibrated version."""
-    return calibrated_hold_out(spark, tables_dir, trees, depth, seed)[1]
+    return calibrated_hold_out(spark, tables_dir, trees, depth, seed).select("id", "raw", "calibrated")
 
 
 def calibrated_player_leaderboard(spark: SparkSession, tables_dir: str,
@@ -159,9 +163,7 @@ def calibrated_player_leaderboard(spark: SparkSession, tables_dir: str,
     """Hold-out player leaderboard under the raw and the Platt-calibrated
     forest probabilities: does calibration change who over- or
     under-performs? Positions count from the worst under-performer."""
-    test, probabilities = calibrated_hold_out(spark, tables_dir, trees, depth, seed)
-    scored = test.select("id", "player_name", "outcome", "three").join(probabilities, on="id", how="inner")
-    return summaries.calibrated_leaderboard(scored)
+    return summaries.calibrated_leaderboard(calibrated_hold_out(spark, tables_dir, trees, depth, seed))
 
 
 # ---------------------------------------------------------------- the run
@@ -197,17 +199,19 @@ def forest_expected_points_run(spark: SparkSession, tables_dir: str,
                                trees: int | None = models.TUNED_TREES,
                                depth: int | None = models.TUNED_DEPTH,
                                seed: int = models.FOREST_SEED, out: str | None = None,
-                               export: bool = False) -> DataFrame:
+                               export: bool = False, attempts: DataFrame | None = None) -> DataFrame:
     """The whole default job, from source tables to points above expectation.
 
     Trees and depth default to the published tuned values (200, 5); pass
     None for either to tune it over the grid by five-fold accuracy first.
+    Starts from `attempts`, a stored raw, curated or prepared table, if given.
     Writes the scored attempts and every report under `out` (and CSV exports
     when `export`), and returns (id, split, pred, diff) for every prepared
     attempt.
     """
     out = out or run_folder(spark, "forest_expected_points_run")
-    fit = forest_on_tables(spark, tables_dir, trees, depth, seed)
+    fit = (forest_on_tables(spark, tables_dir, trees, depth, seed) if attempts is None
+           else forest_on_attempts(attempts, trees, depth, seed))
     write_table(score_rows(fit).select(*SCORED_COLUMNS), f"{out}/scored")
     scored = spark.read.parquet(f"{out}/scored")
     for name, report in forest_reports(fit, scored).items():

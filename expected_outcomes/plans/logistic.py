@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from expected_outcomes.operators import metrics, models
+from expected_outcomes.operators.prepare import non_foul
 from expected_outcomes.operators.summaries import with_position
-from expected_outcomes.plans.features import non_foul_prepared
+from expected_outcomes.plans.features import non_foul_prepared, prepared_from
 from expected_outcomes.sources.storage import materialize, run_folder, write_table
 
 log = logging.getLogger(__name__)
 
 
-def _fit(spark: SparkSession, tables_dir: str):
-    rows = materialize(non_foul_prepared(spark, tables_dir))
+def _fit(spark: SparkSession, tables_dir: str, attempts: DataFrame | None = None):
+    rows = materialize(non_foul_prepared(spark, tables_dir) if attempts is None
+                       else non_foul(prepared_from(attempts)))
     return models.fit_logistic(rows), rows
 
 
@@ -64,14 +66,16 @@ def logistic_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return in_sample_metrics(model, rows)
 
 
-def logistic_odds_run(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def logistic_odds_run(spark: SparkSession, tables_dir: str, out: str | None = None,
+                      attempts: DataFrame | None = None) -> DataFrame:
     """The whole logistic job: fit, rank odds ratios, evaluate in sample.
 
     Writes the ranked odds ratios and the metrics table under `out` and
-    returns the odds ratios.
+    returns the odds ratios. Starts from `attempts`, a stored raw, curated or
+    prepared table, if given.
     """
     out = out or run_folder(spark, "logistic_odds_run")
-    model, rows = _fit(spark, tables_dir)
+    model, rows = _fit(spark, tables_dir, attempts)
     odds = ranked_odds(models.odds_ratios(spark, model))
     write_table(odds, f"{out}/odds_ratios")
     write_table(in_sample_metrics(model, rows), f"{out}/metrics")
