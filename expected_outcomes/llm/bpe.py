@@ -2,10 +2,11 @@
 
 Texts are read once and cut into words at places that no tokenizer rule looks
 across. Documents that lie together form a block; a block stores each of its
-words once and its documents as numbers of those words. The distinct words of
-all blocks are encoded once each, their ids are joined back to the words'
-numbers, and every block turns its documents' numbers into ids. The table of
-blocks is bucketed, so that only words and their ids are shuffled.
+words once and its documents as numbers of those words. Words are dealt into
+groups by their hash, and each block packs its words of a group together. The
+distinct words of a group are encoded once each, their ids are joined back to
+the words' positions, and every block turns its documents' numbers into ids. The
+table of blocks is bucketed, so that only packed words and ids are shuffled.
 """
 
 from __future__ import annotations
@@ -14,23 +15,24 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from expected_outcomes.sources.storage import run_folder
 
 #: Characters of text in a block, which bounds what a task holds at a time. A
 #: longer document is a block of its own.
 BLOCK_CHARS = 1 << 23
-#: Places whose ids are packed together on their way back to the blocks.
-PACKED_PLACES = 1 << 17
+#: Groups that words are dealt into by their hash, at least.
+WORD_GROUPS = 256
+#: Distinct words whose ids a task remembers, which bounds its memory. A task
+#: that meets more forgets them and starts anew.
+KNOWN_WORDS = 1 << 20
 
 # Letters and digits, ASCII punctuation but for the apostrophe of contractions,
 # and every character that some definition of white space includes.
@@ -79,21 +81,35 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def _blocks(docs: DataFrame, tokenizer: str, block_chars: int) -> DataFrame:
-    """(block, doc, codes, words): a row per document and one per block with its words."""
+def _blocks(docs: DataFrame, tokenizer: str, groups: int, block_chars: int) -> DataFrame:
+    """(block, doc, codes, group, words): a row per document with the numbers of
+    its words; per block, a row with the group of each number and no words, and a
+    row per group with its words in the order of their numbers."""
     added = _added(tokenizer)
     schema = StructType([StructField("block", LongType()), StructField("doc", docs.schema["doc"].dataType),
-                         StructField("codes", BinaryType()), StructField("words", ArrayType(StringType()))])
+                         StructField("codes", BinaryType()), StructField("group", IntegerType()),
+                         StructField("words", BinaryType())])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         block, numbers, size = TaskContext.get().partitionId() << 33, {}, 0
 
-        def words(like: pa.Array) -> pa.RecordBatch:
+        def rows(docs: pa.Array, codes: list, group: list, words: list) -> pa.RecordBatch:
+            n = len(codes)
             return pa.RecordBatch.from_arrays(
-                [pa.array([block], pa.int64()), pa.nulls(1, like.type), pa.nulls(1, pa.binary()),
-                 pa.array([list(numbers)], pa.list_(pa.string()))], ["block", "doc", "codes", "words"])
+                [pa.array([block] * n, pa.int64()), docs, pa.array(codes, pa.binary()), pa.array(group, pa.int32()),
+                 pa.array(words, pa.binary())], schema.names)
+
+        def words(like: pa.DataType) -> pa.RecordBatch:
+            group_of = np.fromiter((zlib.crc32(w.encode()) % groups for w in numbers), dtype="<u4", count=len(numbers))
+            order, held = np.argsort(group_of, kind="stable"), list(numbers)
+            cuts = np.flatnonzero(np.diff(group_of[order])) + 1
+            parts = np.split(order, cuts) if held else []
+            packed = [zlib.compress(json.dumps([held[i] for i in part], ensure_ascii=False, separators=(",", ":")).encode())
+                      for part in parts]
+            return rows(pa.nulls(1 + len(parts), like), [_packed(group_of)] + [None] * len(parts),
+                        [None, *(int(group_of[part[0]]) for part in parts)], [None, *packed])
 
         for batch in batches:
             docs, texts, begin, codes = batch["doc"], batch["text"], 0, []
@@ -105,26 +121,23 @@ def _blocks(docs: DataFrame, tokenizer: str, block_chars: int) -> DataFrame:
                 size += len(text)
                 if size >= block_chars or i == len(texts) - 1:
                     n = len(codes)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([block] * n, pa.int64()), docs.slice(begin, n), pa.array(codes, pa.binary()),
-                         pa.nulls(n, pa.list_(pa.string()))], ["block", "doc", "codes", "words"])
+                    yield rows(docs.slice(begin, n), codes, [-1] * n, [None] * n)
                     begin, codes = i + 1, []
                     if size >= block_chars:
-                        yield words(docs)
+                        yield words(docs.type)
                         block, numbers, size = block + 1, {}, 0
         if numbers:
-            yield words(docs)
+            yield words(docs.type)
 
     return docs.mapInArrow(number, schema)
 
 
-def encode_words(places: DataFrame, tokenizer: str) -> DataFrame:
-    """(of, places, counts, ids) for the rows (of, place, word): packed numbers of
-    places in a block, of ids at each place, and the ids.
+def encode_words(words: DataFrame, tokenizer: str, partitions: int) -> DataFrame:
+    """(of, group, counts, ids) for the rows (of, group, words): how many ids each
+    word has, and the ids.
 
-    Equal words lie side by side after one shuffle, so each is encoded once and
-    its ids go back to all its places. A word has one row per block at most,
-    which keeps frequent words from piling up.
+    A group's words meet in one task, which encodes each distinct word once. A
+    block has a word once at most, which keeps frequent words from piling up.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os
@@ -132,37 +145,23 @@ def encode_words(places: DataFrame, tokenizer: str) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
-        bpe, held = Tokenizer.from_str(tokenizer), []
-
-        def settle() -> pa.RecordBatch:
-            table = pa.Table.from_batches(held).combine_chunks()
-            words = table["word"].combine_chunks().dictionary_encode()
-            words = words.chunk(0) if isinstance(words, pa.ChunkedArray) else words
-            found = [e.ids for e in bpe.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), dtype="<u4", count=len(found))
-            flat = np.fromiter(chain.from_iterable(found), dtype="<u4", count=lengths.sum())
-            blocks, at = table["of"].to_numpy(), table["place"].to_numpy().astype("<u4")
-            order = np.lexsort((at, blocks))
-            chosen = words.indices.to_numpy()[order]
-            cuts = np.flatnonzero(np.diff(blocks[order])) + 1
-            starts = np.cumsum(lengths, dtype=np.int64) - lengths
-            rows = []
-            for own, place in zip(np.split(chosen, cuts), np.split(at[order], cuts)):
-                rows.append((_packed(place), _packed(lengths[own]), _packed(flat[_ranges(starts[own], lengths[own])])))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(blocks[order][np.concatenate([[0], cuts])], pa.int64()), *(pa.array(c, pa.binary()) for c in zip(*rows))],
-                ["of", "places", "counts", "ids"])
-
+        bpe, known = Tokenizer.from_str(tokenizer), {}
         for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= PACKED_PLACES:
-                yield settle()
-                held.clear()
-        if sum(map(len, held)):
-            yield settle()
-
-    return places.repartition("word").sortWithinPartitions("word").mapInArrow(
-        encode, "of long, places binary, counts binary, ids binary")
+            counts, ids = [], []
+            for packed in batch["words"]:
+                held = json.loads(zlib.decompress(packed.as_py()))
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                new = [w for w in held if w not in known]
+                known.update(zip(new, (np.array(e.ids, dtype="<u4") for e in bpe.encode_batch_fast(new, add_special_tokens=False))))
+                found = [known[w] for w in held]
+                counts.append(_packed(np.fromiter(map(len, found), dtype="<u4", count=len(found))))
+                ids.append(_packed(np.concatenate(found)))
+            yield pa.RecordBatch.from_arrays([batch["of"], batch["group"], pa.array(counts, pa.binary()), pa.array(ids, pa.binary())],
+                                             ["of", "group", "counts", "ids"])
+
+    return words.repartitionById(partitions, F.col("group") % partitions).mapInArrow(
+        encode, "of long, group int, counts binary, ids binary")
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -173,9 +172,14 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _assemble(coded: pa.Table, ids: pa.Table) -> pa.Table:
     """Replace the word numbers of a block's documents by the words' ids."""
-    places, counts, flat = (np.concatenate([np.zeros(0, "<u4"), *map(_unpacked, ids[c].to_pylist())]) for c in ("places", "counts", "ids"))
-    start, length = np.zeros(len(places), dtype=np.int64), np.zeros(len(places), dtype=np.int64)
-    start[places], length[places] = np.cumsum(counts, dtype=np.int64) - counts, counts
+    ids = ids.sort_by("group")
+    counts, flat = (np.concatenate([np.zeros(0, "<u4"), *map(_unpacked, ids[c].to_pylist())]) for c in ("counts", "ids"))
+    of_block = pc.is_null(coded["group"])
+    groups = coded.filter(of_block)["codes"].to_pylist()
+    coded = coded.filter(pc.invert(of_block))
+    order = np.argsort(_unpacked(groups[0]), kind="stable") if groups else np.zeros(0, dtype=np.int64)
+    start, length = np.zeros(len(order), dtype=np.int64), np.zeros(len(order), dtype=np.int64)
+    start[order], length[order] = np.cumsum(counts, dtype=np.int64) - counts, counts
     found = []
     for packed in coded["codes"].to_pylist():
         codes = _unpacked(packed)
@@ -193,19 +197,22 @@ def encode(docs: DataFrame, tokenizer: str, doc: Column, text_column: str = "tex
     tokenizers library without special tokens added; null and empty texts
     have none. Added tokens that stand in a text are recognised.
     """
-    blocks = _bucketed(_blocks(docs.select(doc.alias("doc"), F.col(text_column).alias("text")), tokenizer, block_chars))
-    words = blocks.where("words is not null").select(F.col("block").alias("of"), F.posexplode("words").alias("place", "word"))
-    coded = blocks.where("codes is not null").select("block", "doc", "codes")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = partitions * -(-WORD_GROUPS // partitions)
+    texts = docs.select(doc.alias("doc"), F.col(text_column).alias("text"))
+    blocks = _bucketed(_blocks(texts, tokenizer, groups, block_chars), partitions)
+    words = blocks.where("words is not null").select(F.col("block").alias("of"), "group", "words")
+    coded = blocks.where("codes is not null").select("block", "doc", "codes", "group")
     schema = StructType([coded.schema["doc"], StructField("ids", ArrayType(IntegerType()))])
-    return coded.groupBy("block").cogroup(encode_words(words, tokenizer).groupBy("of")).applyInArrow(_assemble, schema)
+    return coded.groupBy("block").cogroup(encode_words(words, tokenizer, partitions).groupBy("of")).applyInArrow(_assemble, schema)
 
 
-def _bucketed(blocks: DataFrame) -> DataFrame:
+def _bucketed(blocks: DataFrame, buckets: int) -> DataFrame:
     """Write the blocks to the shared folder, bucketed by block, and read them
     back. The returned frame holds on to the files, not to the catalog entry."""
     spark, path = blocks.sparkSession, run_folder(blocks.sparkSession, "word-blocks")
     name = "word_blocks_" + path.rpartition("/")[2]
-    (blocks.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+    (blocks.write.bucketBy(buckets, "block")
      .option("path", path).option("compression", "zstd").saveAsTable(name))
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
