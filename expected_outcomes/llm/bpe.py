@@ -153,10 +153,10 @@ def encode_words(words: DataFrame, tokenizer: str, partitions: int) -> DataFrame
                 if len(known) > KNOWN_WORDS:
                     known.clear()
                 new = [w for w in held if w not in known]
-                known.update(zip(new, (np.array(e.ids, dtype="<u4") for e in bpe.encode_batch_fast(new, add_special_tokens=False))))
+                known.update(zip(new, (np.array(e.ids, dtype="<u4").tobytes() for e in bpe.encode_batch_fast(new, add_special_tokens=False))))
                 found = [known[w] for w in held]
-                counts.append(_packed(np.fromiter(map(len, found), dtype="<u4", count=len(found))))
-                ids.append(_packed(np.concatenate(found)))
+                counts.append(_packed(np.fromiter(map(len, found), dtype="<u4", count=len(found)) // 4))
+                ids.append(_packed(np.frombuffer(b"".join(found), dtype="<u4")))
             yield pa.RecordBatch.from_arrays([batch["of"], batch["group"], pa.array(counts, pa.binary()), pa.array(ids, pa.binary())],
                                              ["of", "group", "counts", "ids"])
 
@@ -240,13 +240,16 @@ def decode(ids: Column, tokenizer: str) -> Column:
     is as small as the vocabulary, so each task joins it in place."""
     pieces = pa.array(pieces_of(tokenizer), pa.large_binary())
 
+    def text_of(one: pa.Array | None) -> str:
+        if not one:
+            return ""
+        found = pieces.take(one)
+        end = np.frombuffer(found.buffers()[1], dtype=np.int64, count=len(found) + 1)[-1]
+        return str(memoryview(found.buffers()[2] or b"")[:end], "utf-8", "replace")
+
+    # One text at a time: the pieces of a whole batch take many times its size.
     @F.arrow_udf("string")
     def joined(lists: pa.Array) -> pa.Array:
-        counts = np.array([len(one.values) if one.is_valid else 0 for one in lists], dtype=np.int64)
-        found = pieces.take(lists.flatten())
-        ends = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False))]).astype(np.int64)
-        text = memoryview(found.buffers()[2] or b"")
-        cuts = ends[np.concatenate([[0], np.cumsum(counts)])]
-        return pa.array([str(text[a:b], "utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:])], pa.string())
+        return pa.array([text_of(one.values) for one in lists], pa.string())
 
     return joined(ids)
