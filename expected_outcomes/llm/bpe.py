@@ -136,7 +136,7 @@ def encode_words(words: DataFrame, tokenizer: str, partitions: int) -> DataFrame
     """(of, group, counts, ids) for the rows (of, group, words): how many ids each
     word has, and the ids.
 
-    A group's words meet in one task, which encodes each distinct word once. A
+    A group's words lie together in one task, which encodes each distinct word once. A
     block has a word once at most, which keeps frequent words from piling up.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,13 +145,14 @@ def encode_words(words: DataFrame, tokenizer: str, partitions: int) -> DataFrame
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
-        bpe, known = Tokenizer.from_str(tokenizer), {}
+        bpe, known, last = Tokenizer.from_str(tokenizer), {}, None
         for batch in batches:
             counts, ids = [], []
-            for packed in batch["words"]:
+            for group, packed in zip(batch["group"].to_pylist(), batch["words"]):
                 held = json.loads(zlib.decompress(packed.as_py()))
-                if len(known) > KNOWN_WORDS:
+                if group != last or len(known) > KNOWN_WORDS:
                     known.clear()
+                    last = group
                 new = [w for w in held if w not in known]
                 known.update(zip(new, (np.array(e.ids, dtype="<u4").tobytes() for e in bpe.encode_batch_fast(new, add_special_tokens=False))))
                 found = [known[w] for w in held]
@@ -160,7 +161,8 @@ def encode_words(words: DataFrame, tokenizer: str, partitions: int) -> DataFrame
             yield pa.RecordBatch.from_arrays([batch["of"], batch["group"], pa.array(counts, pa.binary()), pa.array(ids, pa.binary())],
                                              ["of", "group", "counts", "ids"])
 
-    return words.repartitionById(partitions, F.col("group") % partitions).mapInArrow(
+    dealt = words.repartitionById(partitions, F.col("group") % partitions).sortWithinPartitions("group")
+    return dealt.mapInArrow(
         encode, "of long, group int, counts binary, ids binary")
 
 
