@@ -107,3 +107,36 @@ def test_wrappers_mark_slots_and_optional_groups():
     wrapper = html_text.infer(pages)
     assert any(w["optional"] for w in wrapper) and any(w["slot"] for w in wrapper)
     assert any(isinstance(w["key"], tuple) and w["key"][0] == "+" for w in wrapper)
+
+
+def test_main_text_of_a_host_with_mixed_layouts(spark):
+    """Pages with and without an <article>; what plain blocks repeat on every page is template."""
+    def laid_out(n: int) -> tuple[str, str]:
+        text = "\n\n".join([f"Title {n}", *(f"Paragraph {i} of {n}" for i in range(1 + n % 3))])
+        blocks = "".join(f"<p>{b}</p>" for b in text.split("\n\n"))
+        body = f"<article>{blocks}</article>" if n % 4 == 0 else f"<div>{blocks}<p>Read us daily</p></div>"
+        return f"<html><body><div>The Daily Page</div>{body}<div>All rights reserved</div></body></html>", text
+
+    made = {n: laid_out(n) for n in range(60)}
+    pages = spark.createDataFrame([(n, f"http://mixed.com/{n}", h) for n, (h, _) in made.items()],
+                                  "page_id long, url string, html string").repartition(4)
+    found = {r["id"]: r["text"] for r in html_text.main_text(pages, url_filter.host_of(F.col("url"))).collect()}
+    assert found == {n: text for n, (_, text) in made.items()}
+
+
+def test_copies_are_not_template():
+    plain = "<html><body><div><h1>Title</h1><p>Text</p></div></body></html>"
+    places = html_text.infer([plain] * 20)
+    assert not any(p["template"] for p in places)
+
+
+def test_alignment_is_longest_also_when_cut_into_parts(monkeypatch):
+    one, other = list("abcabbaxyzzyabcab") * 3, list("cbabacyxzabzcb") * 4
+    whole = html_text.align(one, other)
+    monkeypatch.setattr(html_text, "CELLS", 8)
+    parts = html_text.align(one, other)
+    for pairs in (whole, parts):
+        assert [i for i, _ in pairs if i is not None] == list(range(len(one)))
+        assert [j for _, j in pairs if j is not None] == list(range(len(other)))
+        assert all(one[i] == other[j] for i, j in pairs if None not in (i, j))
+    assert sum(None not in p for p in whole) == sum(None not in p for p in parts)
