@@ -140,3 +140,13 @@ def test_alignment_is_longest_also_when_cut_into_parts(monkeypatch):
         assert [j for _, j in pairs if j is not None] == list(range(len(other)))
         assert all(one[i] == other[j] for i, j in pairs if None not in (i, j))
     assert sum(None not in p for p in whole) == sum(None not in p for p in parts)
+
+
+def test_layout_classes_around_an_article_do_not_drop_it():
+    article = "<article class='post share-enabled'><p>Text</p>{}</article>"
+    for around in ("<div class=\"content has-sidebar\">{}</div>", "<div class='sidebar'>{}</div>", "<form id=comments>{}</form>",
+                   "<main><div class='social menu'>{}</div></main>", "<div class='no-comments'>{}</div>"):
+        assert html_text.extract(around.format(article.format("")), None) == "Text", around
+    for within in ("<div class='box ad'>Buy</div>", "<section id='comments'><article><p>Nice!</p></article></section>", "<nav>Next</nav>"):
+        assert html_text.extract(article.format(within), None) == "Text", within
+    assert html_text.extract("<div class='has-sidebar'><p>Text</p><div class='sidebar'>More</div></div>", None) == "Text"
