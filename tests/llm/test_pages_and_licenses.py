@@ -42,6 +42,16 @@ def test_license_phrases_and_passages(spark, docs, no_docs):
     assert licenses.summary(*licenses.scan(no_docs)).count() == 0
 
 
+def test_short_notices_and_single_passages_name_their_license(spark):
+    texts = [(f"Some words. Licensed under CC {short} 4.0.", f"cc-{short.lower()}") for short in licenses.CREATIVE_COMMONS]
+    texts += [(f"This work is licensed under a Creative Commons {name} 4.0 International License.", f"cc-{short.lower()}")
+              for short, names in licenses.CREATIVE_COMMONS.items() for name in names]
+    texts += [(text, label) for label, text in licenses.LICENSE_TEXTS if label in ("mit", "bsd", "isc")]
+    frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    found = {r["id"]: r["labels"] for r in licenses.summary(*licenses.scan(frame)).collect()}
+    assert found == {i: label for i, (_, label) in enumerate(texts)}
+
+
 def test_archives_read_back_what_was_written(spark, tmp_path):
     """Payloads that hold whole records, line ends and magic bytes are left whole."""
     record = ("WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:999>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n")
