@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from expected_outcomes.llm import (bpe, exact_dedup, html_text, licenses, mixing, quality, simhash, url_filter,
-                                   vectors, warc)
+from expected_outcomes.llm import (bpe, exact_dedup, html_text, licenses, mixing, periodic_runs, quality, simhash,
+                                   token_files, url_filter, vectors, warc)
 from expected_outcomes.sources.storage import run_folder
 
 #: Lowest probability of being free of faults with which a text is kept.
@@ -106,3 +106,26 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     found = html_text.main_text(_read(spark, tables_dir, "pages"), url_filter.host_of(F.col("url")))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def token_places(spark: SparkSession, tables_dir: str, end: int = 2) -> DataFrame:
+    """Write all token ids to files for training, and read back where every document lies in them."""
+    tokenizer = token_files.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    path = run_folder(spark, "token-files")
+    token_files.write_token_files(_read(spark, tables_dir, "documents"), tokenizer, end, path)
+    return token_files.read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document (doc_id, text) the number of its periodic runs, the longest one, and
+    digests of all runs and of the text without repeats."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.less")).alias("length"), F.col("longest.period").alias("period"),
+        F.floor(-1000 * F.col("longest.less") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
