@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,14 +38,26 @@ MAGIC = "ARROW1"
 _DOCUMENT = "part long, number long, place long, id long, first long, n_tokens long, ids binary"
 
 
+#: Steps of the tokenizers that can be used: lower case, words of letters, single digits and words of other characters.
+_STEPS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}}
+#: Letters, then marks: two words for the tokenizer. All others go through all of its steps.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+#: Bytes that byte-level vocabularies write as characters from 256 on, in order.
+_UNPRINTABLE = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
 def read_tokenizer(path: str) -> str:
-    """The definition of a tokenizer that drops white space, so that what stands
-    between blanks can be encoded apart."""
+    """The definition of a byte-level BPE tokenizer that drops white space, so
+    that what stands between blanks can be encoded apart."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
-    if not steps or steps[0].get("behavior") != "Removed" or not steps[0].get("invert") or r"[^\s" not in steps[0]["pattern"].get("Regex", ""):
-        raise ValueError("only tokenizers whose words hold no white space are supported")
+    if any(spec[name] != steps for name, steps in _STEPS.items()):
+        raise ValueError("only byte-level BPE over lower-case words without white space is supported")
     if any(t["lstrip"] or t["rstrip"] or t["single_word"] or set(t["content"]) & set(" \n") for t in spec["added_tokens"]):
         raise ValueError("added tokens that take in white space are not supported")
     spec["truncation"] = spec["padding"] = None
@@ -62,16 +76,33 @@ def _encoder(tokenizer: str, kind: np.dtype):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
-    bpe, known = Tokenizer.from_str(tokenizer), {}
+    bpe, known, parts = Tokenizer.from_str(tokenizer), {}, {}
+    find = bpe.model.tokenize
+
+    def part(word: str) -> bytes:
+        ids = parts[word] = array(kind.char, [t.id for t in find(word.encode().decode("latin-1").translate(_UNPRINTABLE))]).tobytes()
+        return ids
+
+    def look_up(words: set[str]) -> None:
+        others = []
+        for word in words:
+            if plain := _PLAIN.fullmatch(word):
+                letters, marks = plain.groups()
+                letters = letters.lower()
+                ids = parts.get(letters) or part(letters)
+                known[word] = ids + (parts.get(marks) or part(marks)) if marks else ids
+            else:
+                others.append(word)
+        known.update(zip(others, (array(kind.char, e.ids).tobytes() for e in bpe.encode_batch_fast(others, add_special_tokens=False))))
 
     def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = list(set(words) - known.keys())
-        if new:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, (np.array(e.ids, dtype=kind).tobytes() for e in bpe.encode_batch_fast(new, add_special_tokens=False))))
+        new = set(words).difference(known)
+        if len(known) + len(new) > KNOWN_WORDS:
+            known.clear()
+            parts.clear()
+            new = set(words)
+        look_up(new)
         return b"".join(map(known.__getitem__, words))
 
     return encode
