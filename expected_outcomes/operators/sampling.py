@@ -23,8 +23,9 @@ or input order. Buckets split the sort across many tasks; raise
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from expected_outcomes.functions.columns import hash_key
@@ -65,22 +66,49 @@ def hash_rank(df: DataFrame, key: str = "id", seed: int = 0, by: list[str] | tup
             .drop("_h", "_bucket", "_offset"))
 
 
+def _part_of(counts: list, position: int) -> tuple[int, int]:
+    """The part that holds the row at a position from 1, and its position in there."""
+    for part, rows in sorted(counts):
+        if position <= rows:
+            return part, position
+        position -= rows
+    raise ValueError("fewer rows than the position")
+
+
+def held_out(df: DataFrame, key: str = "id", test_fraction: float = 0.2, seed: int = SPLIT_SEED) -> Column:
+    """A condition on `key` that exactly ceil(test_fraction * n) of the n rows meet.
+
+    They are the first in a seeded random order, see `hash_rank`, but nothing is
+    sorted or shuffled for it: counts per hash bucket say in which bucket the last
+    of them lies, counts within that bucket which hash it has. Both are at most
+    65,536 numbers. `df` is read three times, so it should be a stored table.
+    """
+    rows = df.select(F.col(key).alias("key"), hash_key(key, seed).alias("h"))
+    high, low = F.shiftright("h", 16), F.col("h").bitwiseAND(0xFFFF)
+    buckets = rows.groupBy(high.alias("part")).count().collect()
+    # Exact arithmetic: in doubles 10 * 0.3 is 3.0000000000000004, whose
+    # ceiling would hold out one row too many.
+    wanted = math.ceil(sum(n for _, n in buckets) * Fraction(str(test_fraction)))
+    if not wanted:
+        return F.lit(False)
+    bucket, place = _part_of(buckets, wanted)
+    rest, place = _part_of(rows.where(high == bucket).groupBy(low.alias("part")).count().collect(), place)
+    last = (bucket << 16) + rest
+    # Rows with one and the same 32-bit hash: a handful.
+    last_key = rows.where(F.col("h") == last).orderBy("key").limit(place).collect()[-1]["key"]
+    h = hash_key(key, seed)
+    return (h < last) | ((h == last) & (F.col(key) <= F.lit(last_key)))
+
+
 def train_test_split(df: DataFrame, key: str = "id", test_fraction: float = 0.2,
-                     seed: int = SPLIT_SEED, out: str = "split",
-                     bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+                     seed: int = SPLIT_SEED, out: str = "split") -> DataFrame:
     """Tag exactly ceil(test_fraction * n) rows 'test' and the rest 'train'.
 
     Every row is equally likely to be held out; the same seed gives the
-    same split whatever the partitioning. Not stratified.
+    same split whatever the partitioning. Not stratified. `df` should be a
+    stored table, see `held_out`.
     """
-    ranked = hash_rank(df, key, seed, bucket_bits=bucket_bits)
-    # Decimal arithmetic: in doubles 10 * 0.3 is 3.0000000000000004, whose
-    # ceiling would hold out one row too many.
-    test_rows = F.ceil(F.col("_group_rows").cast("decimal(20,0)")
-                       * F.lit(str(test_fraction)).cast("decimal(20,10)"))
-    return (ranked
-            .withColumn(out, F.when(F.col("_rank") <= test_rows, F.lit("test")).otherwise(F.lit("train")))
-            .drop("_rank", "_group_rows"))
+    return df.withColumn(out, F.when(held_out(df, key, test_fraction, seed), F.lit("test")).otherwise(F.lit("train")))
 
 
 def stratified_folds(df: DataFrame, key: str = "id", label: str = "outcome", k: int = 5,
@@ -101,6 +129,3 @@ def every_nth(df: DataFrame, key: str = "id", step: int = 100, seed: int = SAMPL
     return (ranked.where((F.col("_rank") - 1) % step == 0)
             .drop("_rank", "_group_rows"))
 
-
-def expected_test_rows(n: int, test_fraction: float = 0.2) -> int:
-    return math.ceil(n * test_fraction)

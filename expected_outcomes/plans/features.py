@@ -20,7 +20,7 @@ from expected_outcomes.operators import prepare, sampling
 from expected_outcomes.plans.curation import VALID_ATTEMPTS_SQL
 from expected_outcomes.schema import FEATURES, LABEL, PREPARED_COLUMNS
 from expected_outcomes.sources import attempts as src
-from expected_outcomes.sources.storage import run_folder, write_table
+from expected_outcomes.sources.storage import materialize, run_folder, write_table
 
 log = logging.getLogger(__name__)
 
@@ -225,7 +225,7 @@ SELECT id, CASE WHEN position <= ceil(n * 0.2) THEN 'test' ELSE 'train' END AS s
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact, repeatable 20% hold-out of the training rows."""
-    return sampling.train_test_split(non_foul_prepared(spark, tables_dir).select("id")).select("id", "split")
+    return sampling.train_test_split(materialize(non_foul_prepared(spark, tables_dir).select("id"))).select("id", "split")
 
 
 STRATIFIED_FOLDS_SQL = f"""

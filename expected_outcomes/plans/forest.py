@@ -27,11 +27,10 @@ log = logging.getLogger(__name__)
 
 
 def split_rows(prepared: DataFrame) -> DataFrame:
-    """Prepared rows tagged train / test (non-foul) or excluded (fouled misses)."""
+    """Prepared rows, a stored table, tagged train / test (non-foul) or excluded (fouled misses)."""
     keep = non_foul_condition()
-    tagged = sampling.train_test_split(prepared.where(keep))
-    excluded = prepared.where(~keep).withColumn("split", F.lit("excluded"))
-    return tagged.unionByName(excluded)
+    test = sampling.held_out(prepared.where(keep))
+    return prepared.withColumn("split", F.when(~keep, "excluded").when(test, "test").otherwise("train"))
 
 
 def _grid(trees: int | None, depth: int | None) -> tuple[list[int], list[int]]:
@@ -41,7 +40,7 @@ def _grid(trees: int | None, depth: int | None) -> tuple[list[int], list[int]]:
 
 @dataclass
 class ForestFit:
-    rows: DataFrame                 # prepared rows with `split`, materialised
+    rows: DataFrame                 # prepared rows, a stored table, with `split`
     model: PipelineModel
     tuning: DataFrame | None        # (trees, depth, accuracy) when tuned
 
@@ -65,14 +64,14 @@ def forest_on_tables(spark: SparkSession, tables_dir: str, trees: int | None = m
                      extra: tuple[str, ...] = ()) -> ForestFit:
     """Split the prepared attempts (with `extra` report columns, which the
     forest does not see) and fit or tune on the train side."""
-    rows = materialize(split_rows(prepared_attempts(spark, tables_dir, extra)))
+    rows = split_rows(materialize(prepared_attempts(spark, tables_dir, extra)))
     return fit_on_split(rows, trees, depth, seed)
 
 
 def forest_on_attempts(attempts: DataFrame, trees: int | None = models.TUNED_TREES,
                        depth: int | None = models.TUNED_DEPTH, seed: int = models.FOREST_SEED) -> ForestFit:
     """The same from a stored table: raw deliveries, curated or prepared attempts."""
-    return fit_on_split(materialize(split_rows(prepared_from(attempts))), trees, depth, seed)
+    return fit_on_split(split_rows(materialize(prepared_from(attempts))), trees, depth, seed)
 
 
 def score_rows(fit: ForestFit) -> DataFrame:
@@ -142,7 +141,7 @@ def calibrated_hold_out(spark: SparkSession, tables_dir: str, trees: int = model
                         seed: int = models.FOREST_SEED) -> DataFrame:
     """The hold-out rows with `raw`, the forest's probability, and
     `calibrated`, its five-fold sigmoid-calibrated version."""
-    rows = materialize(split_rows(prepared_attempts(spark, tables_dir)))
+    rows = split_rows(materialize(prepared_attempts(spark, tables_dir)))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     folded = materialize(sampling.stratified_folds(train))
