@@ -160,3 +160,50 @@ def test_layout_classes_around_an_article_do_not_drop_it():
     for within in ("<div class='box ad'>Buy</div>", "<section id='comments'><article><p>Nice!</p></article></section>", "<nav>Next</nav>"):
         assert html_text.extract(article.format(within), None) == "Text", within
     assert html_text.extract("<div class='has-sidebar'><p>Text</p><div class='sidebar'>More</div></div>", None) == "Text"
+
+
+def test_elements_end_where_html_ends_them():
+    cases = {
+        '<article><p class="notice">Cookies!<p>Real text<p>More</article>': "Real text\n\nMore",
+        '<article><ul><li class="ad">Buy<li>One<li>Two</ul></article>': "One\n\nTwo",
+        '<article><table><tr><td class="ad">Buy<td>Cell<tr><td>Next</table></article>': "Cell\n\nNext",
+        '<article><p>a <span class="ad">Buy <b>now</b></span> b</p><p>c</p></article>': "a b\n\nc",
+        '<article><p><span class="ad">Buy</p><p>c</p></article>': "c",
+        "<article><p>x &amp<b>;</b></article>": "x &;",
+        "<article>Text</div></span></p></article>": "Text",
+    }
+    assert {p: html_text.extract(p, None) for p in cases} == cases
+
+
+def test_headings_that_articles_share_stay(spark):
+    """However many pages a host has."""
+    for tag in ("article", "div"):
+        made = {n: f"T {n}\n\nIngredients\n\nItem {n}\n\nMethod\n\nDo {n} and so on for a while" for n in range(40)}
+        rows = [(n, f"http://recipes{n % 2 if n < 9 else 2}.com/{n}",
+                 f"<body><nav>Home</nav><{tag}>" + "".join(f"<p>{b}" for b in t.split("\n\n")) + f"</{tag}></body>") for n, t in made.items()]
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+        found = {r["id"]: r["text"] for r in html_text.main_text(pages, url_filter.host_of(F.col("url"))).collect()}
+        if tag == "article":
+            assert found == made
+        else:
+            # Without a named article, what all pages repeat can't be told from their template.
+            assert all({f"T {n}", f"Item {n}"} <= set(t.split("\n\n")) for n, t in found.items())
+
+
+def test_articles_are_found_without_their_tag(spark, data_root):
+    """The same texts come out if the pages don't name their article and adverts."""
+    named = spark.read.parquet(f"{data_root}/sf0.1/pages.parquet")
+    plain = named.withColumn("html", F.replace(F.regexp_replace("html", "(</?)article>", "$1div>"), F.lit(' class="ad"'), F.lit("")))
+    host = url_filter.host_of(F.col("url"))
+    one, other = (html_text.main_text(t, host).select("id", F.col("text").alias(n)) for t, n in ((named, "named"), (plain.repartition(7), "plain")))
+    share = one.join(other, "id").agg(F.avg((F.col("named") == F.col("plain")).cast("int"))).first()[0]
+    assert share >= 0.95
+
+
+def test_many_open_elements_take_no_longer_than_their_number():
+    import time
+
+    begun = time.monotonic()
+    assert html_text.extract("<article>" + "<p>x" * 100_000, None).count("x") == 100_000
+    assert html_text.extract("<div>x</b></q></nav>" * 100_000, None).count("x") == 100_000
+    assert time.monotonic() - begun < 30
