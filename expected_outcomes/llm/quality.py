@@ -24,6 +24,10 @@ BUCKETS = 1 << 18
 RATED_ROWS = 20_000
 #: A feature needs this many rated texts to get a weight.
 LEAST_TEXTS = 5
+#: Standard deviations by which a feature's texts must differ from chance in how many
+#: of them reach some grade. Without this, what hundreds of common words say by accident
+#: drowns one rare word that tells.
+LEAST_DEVIATION = 5
 #: Texts whose features a fitting step takes at a time, which bounds its memory.
 STEP_TEXTS = 1000
 
@@ -61,22 +65,35 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
+def telling(flat: np.ndarray, rows: np.ndarray, grades: np.ndarray, levels: int) -> np.ndarray:
+    """Whether each feature is in enough texts and tells some grade from those below it."""
+    texts = np.bincount(flat, minlength=BUCKETS)
+    found = np.zeros(BUCKETS, dtype=bool)
+    for grade in range(1, levels):
+        reached = grades >= grade
+        share = reached.mean()
+        off = np.abs(np.bincount(flat, reached[rows], BUCKETS) - share * texts)
+        found |= off > LEAST_DEVIATION * np.sqrt(share * (1 - share) * texts)
+    return found & (texts >= LEAST_TEXTS)
+
+
 def fit_ordinal(texts: list[np.ndarray], grades: np.ndarray, levels: int,
-                penalty: float = 3e-4, steps: int = 200, rate: float = 0.05) -> OrdinalModel:
-    """Maximum likelihood with an L2 penalty, by full-batch Adam. Without texts
-    the weights are zero and the grades equally likely."""
+                penalty: float = 1e-5, steps: int = 400, rate: float = 0.2) -> OrdinalModel:
+    """Maximum likelihood with an L2 penalty, by full-batch Adam. Rare features move
+    as fast as common ones. Without texts the weights are zero and the grades equally
+    likely."""
     even = np.log(np.arange(1, levels) / np.arange(levels - 1, 0, -1))
     weights = np.zeros(BUCKETS, dtype=np.float32)
     if not texts:
         return OrdinalModel(weights, even)
-    flat = np.concatenate(texts)
-    common = np.bincount(flat, minlength=BUCKETS) >= min(LEAST_TEXTS, len(texts))
-    columns = np.flatnonzero(common)
+    n, flat = len(texts), np.concatenate(texts)
+    rows = np.repeat(np.arange(n, dtype=np.int32), [len(t) for t in texts])
+    known = telling(flat, rows, grades, levels)
+    columns, held = np.flatnonzero(known), known[flat]
     column_of = np.full(BUCKETS, -1, dtype=np.int32)
     column_of[columns] = np.arange(len(columns))
-    n, held = len(texts), common[flat]
-    rows = np.repeat(np.arange(n, dtype=np.int32), [len(t) for t in texts])[held]
-    flat = column_of[flat[held]]
+    rows, flat = rows[held], column_of[flat[held]]
+    scale = LEAST_TEXTS / np.sqrt(np.maximum(1, np.bincount(flat, minlength=len(columns))))
     bounds = np.searchsorted(rows, [*range(0, n, STEP_TEXTS), n])
     parts = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:])]
     # Thresholds: the first, then the logarithms of the gaps, which keeps their order.
@@ -85,7 +102,7 @@ def fit_ordinal(texts: list[np.ndarray], grades: np.ndarray, levels: int,
     for step in range(1, steps + 1):
         w, gaps = x[:len(columns)], np.exp(x[len(columns) + 1:])
         cuts = np.cumsum(np.concatenate([x[len(columns):len(columns) + 1], gaps]))
-        scores = sum(np.bincount(rows[p], w[flat[p]], n) for p in parts)
+        scores = sum(np.bincount(rows[p], (scale * w)[flat[p]], n) for p in parts)
         below = np.column_stack([np.zeros(n), _sigmoid(cuts - scores[:, None]), np.ones(n)])
         slope = below * (1 - below)
         at = np.arange(n)
@@ -94,12 +111,12 @@ def fit_ordinal(texts: list[np.ndarray], grades: np.ndarray, levels: int,
         by_cut = np.bincount(grades, -up, levels)[:-1] + np.bincount(grades, down, levels)[1:]
         tail = np.cumsum(by_cut[::-1])[::-1] / n
         pull = sum(np.bincount(flat[p], (up - down)[rows[p]], len(columns)) for p in parts)
-        gradient = np.concatenate([pull / n + penalty * w,
+        gradient = np.concatenate([scale * pull / n + penalty * w,
                                    tail[:1], tail[1:] * gaps])
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient ** 2
         x -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    weights[columns] = x[:len(columns)]
+    weights[columns] = scale * x[:len(columns)]
     return OrdinalModel(weights, np.cumsum(np.concatenate([x[len(columns):len(columns) + 1],
                                                            np.exp(x[len(columns) + 1:])])))
 

@@ -141,3 +141,18 @@ def test_nearest_vectors_reach_the_recall_and_order(spark):
     assert vectors.nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
     few = vectors.nearest_neighbours(frame.where("vec_id < 3"), F.lit(True)).collect()
     assert Counter(r["query_id"] for r in few) == {0: 2, 1: 2, 2: 2}
+
+
+def test_toxic_texts_left_out_of_the_fit_are_found_and_clean_ones_kept(spark, data_root):
+    from expected_outcomes.llm.queries import LEAST_CLEAN, grades
+
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    rated = grades(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")).where("grade is not null").withColumn(
+        "held_out", F.xxhash64("id") % 4 == 0)
+    model = quality.fit(docs, rated.where("not held_out"), levels=3)
+    judged = docs.join(rated.where("held_out"), docs.doc_id == rated.id).select(
+        "grade", (quality.reaches(F.col("text"), model)[1] >= LEAST_CLEAN).alias("kept")).groupBy("grade").agg(
+        F.avg(F.col("kept").cast("int"))).collect()
+    kept = dict(map(tuple, judged))
+    # About a quarter of the toxic texts hold no word that would tell.
+    assert kept[0] < 0.03 and kept[1] < 0.45 and kept[2] > 0.97
