@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from expected_outcomes.operators import models
-from expected_outcomes.operators.prepare import drop_incomplete, with_derived_features, with_shot_number
+from expected_outcomes.operators.prepare import drop_incomplete, valid_clock, with_derived_features, with_shot_number
 from expected_outcomes.plans.curation import MERGE_SHOT_CORRECTIONS_SQL, apply_corrections_to_table
 from expected_outcomes.plans.forest import forest_on_tables
 from expected_outcomes.schema import FEED_FIELDS
 from expected_outcomes.sources.attempts import load_current_attempts, stream_table
 from expected_outcomes.sources.curated import read_curated, write_curated
 from expected_outcomes.sources.feed import FEED_SCHEMA, PARSED_FEED_SQL
-from expected_outcomes.sources.storage import read_table_if_exists, run_folder
+from expected_outcomes.sources.storage import materialize, read_table_if_exists, run_folder
 from expected_outcomes.streaming.feed_pipeline import FeedPipeline, Scorer, run_until_caught_up
 
 CORRECTION_SCHEMA = ("correction_id bigint, shot_id bigint, corrected_at timestamp, action string, "
@@ -82,13 +82,25 @@ def stream_feed_health_hourly(spark: SparkSession, tables_dir: str, out: str | N
     return run_feed(spark, tables_dir, out).hourly_health(spark)
 
 
-def forest_scorer(model) -> Scorer:
-    """Score feed records with a fitted forest: derive the features (shot
-    numbers within each player's game among the given records), drop
-    incomplete records, and add `pred`."""
+#: What decides an attempt's number within its player's game.
+_NUMBERED_BY = ["id", "player_name", "gameid", "game_date", "period", "endgameclock", "shotclock"]
+
+
+def forest_scorer(model, attempts: DataFrame | None = None) -> Scorer:
+    """Score feed records with a fitted forest: derive the features, drop incomplete
+    records, and add `pred`.
+
+    Shots are numbered within each player's game among the given records and the
+    stored `attempts` of their games, of which a record replaces the one with its id.
+    """
     def score(records: DataFrame) -> DataFrame:
-        rows = drop_incomplete(with_derived_features(with_shot_number(records)))
-        return models.forest_probability(model, rows)
+        rows = records.withColumn("_fed", F.lit(True))
+        if attempts is not None:
+            others = (attempts.select(*_NUMBERED_BY).join(records.select("gameid").distinct(), "gameid", "left_semi")
+                      .join(records.select("id"), "id", "left_anti"))
+            rows = rows.unionByName(others, allowMissingColumns=True)
+        numbered = with_shot_number(valid_clock(rows)).where("_fed").drop("_fed")
+        return models.forest_probability(model, drop_incomplete(with_derived_features(numbered)))
     return score
 
 
@@ -97,7 +109,8 @@ def stream_score_feed(spark: SparkSession, tables_dir: str, out: str | None = No
     table: the make probability of every accepted, complete feed record."""
     out = out or run_folder(spark, "stream_score_feed")
     fit = forest_on_tables(spark, tables_dir)
-    pipeline = run_feed(spark, tables_dir, out, scorer=forest_scorer(fit.model), health=False)
+    stored = materialize(load_current_attempts(spark, tables_dir).select(*_NUMBERED_BY), "numbered-attempts")
+    pipeline = run_feed(spark, tables_dir, out, scorer=forest_scorer(fit.model, stored), health=False)
     return pipeline.scores(spark).select("id", "gameid", "player_name", "feed_offset", "received_at", "pred")
 
 

@@ -13,6 +13,7 @@ from expected_outcomes.operators.prepare import prepare_features
 from expected_outcomes.plans import curation, forest, served
 from expected_outcomes.schema import FEATURES
 from expected_outcomes.sources import models as store_of
+from expected_outcomes.streaming import jobs
 
 SMALL = {"trees": 7, "depth": 4}
 
@@ -98,3 +99,16 @@ def test_a_feed_copy_of_a_batch_attempt_gets_its_probability(spark, sf_small, fe
     expected = {r["id"]: r["pred"] for r in want.collect()}
     got = {r["id"]: r["pred"] for r in copied.collect()}
     assert got == {i: p for i, p in expected.items() if i % 3 == 0} and got
+
+
+def test_arriving_records_are_numbered_with_the_stored_attempts_of_their_games(spark, sf_small, fed):
+    _, store = fed
+    model = store_of.load_model(spark, store, "v1")
+    attempts = curation.src.load_current_attempts(spark, sf_small)
+    records = attempts.where("gameid % 2 = 0 and id % 5 = 0")
+    want = {r["id"]: r["pred"] for r in models.forest_probability(
+        model, forest.prepared_attempts(spark, sf_small).where("gameid % 2 = 0 and id % 5 = 0")).collect()}
+    assert {r["id"]: r["pred"] for r in jobs.forest_scorer(model, attempts)(records).collect()} == want
+    # Alone, later shots would count as first ones.
+    assert {r["id"]: r["shotnumber"] for r in jobs.forest_scorer(model)(records).collect()} != {
+        r["id"]: r["shotnumber"] for r in jobs.forest_scorer(model, attempts)(records).collect()}
