@@ -1,18 +1,17 @@
 """The curated attempts table: one current row per attempt, kept up to date.
 
-The table is parquet partitioned by season. An upsert rewrites only the
-partitions that hold a changed or removed attempt, or that receive a new
-row, with dynamic partition overwrite; every other partition is left as it
-is. A live feed and stat-crew corrections touch the current season almost
-exclusively, so each upsert rewrites a small part of the table.
+Batches, the live feed and stat-crew corrections each add the rows they change
+(see `versions`), so an upsert costs what it holds, whatever season it touches,
+and one that dies half-way leaves the table as it was. The bulk of the table is
+partitioned by season.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from expected_outcomes.sources.storage import discard, materialize, replace_partitions, write_table
+from expected_outcomes.sources.versions import change_rows, latest_version, read_rows, replace_rows
 
 PARTITION_BY = ("season",)
 
@@ -27,71 +26,34 @@ def write_curated(df: DataFrame, path: str) -> None:
     """Write the curated table, replacing the previous one. Tracking columns
     that `df` lacks are those of rows from a batch delivery."""
     missing = {name: value("batch") for name, value in TRACKING.items() if name not in df.columns}
-    write_table(df.withColumns(missing), path, PARTITION_BY)
+    replace_rows(df.withColumns(missing).where(F.col("id").isNotNull()), path, ["id"], PARTITION_BY)
 
 
-def read_curated(spark: SparkSession, path: str, columns: list[str] | None = None, key: str = "id") -> DataFrame:
-    """The curated table; partition columns read back last unless `columns`
-    gives the order. Rows without a key only mark emptied partitions."""
-    df = spark.read.parquet(path).where(F.col(key).isNotNull())
+def curated_exists(spark: SparkSession, path: str) -> bool:
+    return latest_version(spark, path) is not None
+
+
+def read_curated(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """The curated table as it is now; later upserts don't change this frame."""
+    df = read_rows(spark, path)
+    if df is None:
+        raise FileNotFoundError(f"no curated table at {path}")
     return df.select(*columns) if columns else df
 
 
-def partition_values(df: DataFrame, partition_by: tuple[str, ...] = PARTITION_BY) -> set[tuple]:
-    """The distinct partition values of the rows: a handful (one per season
-    touched), not data, so they are fetched to the driver."""
-    return {tuple(row) for row in df.select(*partition_by).distinct().collect()}
-
-
-def partition_filter(values: set[tuple], partition_by: tuple[str, ...] = PARTITION_BY) -> Column:
-    """A static filter that keeps exactly these partitions and prunes the scan
-    before any row is read."""
-    keep = F.lit(False)
-    for value in values:
-        match = F.lit(True)
-        for c, v in zip(partition_by, value):
-            match = match & F.col(c).eqNullSafe(F.lit(v))
-        keep = keep | match
-    return keep
-
-
-def rows_of_ids(spark: SparkSession, path: str, ids: DataFrame, key: str = "id",
-                partition_by: tuple[str, ...] = PARTITION_BY) -> DataFrame:
-    """The stored rows of the given ids. A narrow pass over the key and
-    partition columns finds the partitions that hold them; only those are
-    read in full."""
-    table = read_curated(spark, path, key=key)
-    located = table.select(key, *partition_by).join(ids.select(key), on=key, how="left_semi")
-    return table.where(partition_filter(partition_values(located, partition_by), partition_by)).join(ids.select(key), on=key, how="left_semi")
-
-
-def upsert_curated(spark: SparkSession, path: str, changed: DataFrame,
-                   removed_ids: DataFrame | None = None, key: str = "id",
-                   partition_by: tuple[str, ...] = PARTITION_BY) -> None:
-    """Insert or replace the rows in `changed` and remove `removed_ids`.
-
-    `changed` holds complete rows with the table's columns. Only affected
-    partitions are read and rewritten; the merged rows are checkpointed to
-    the shared folder first, because the write replaces files the merge
-    reads. Running the same upsert twice leaves the same table.
-    """
-    table = read_curated(spark, path, key=key)
-    columns = table.columns
-    changed = changed.select(*columns)
-    touched = changed.select(key)
-    if removed_ids is not None:
-        touched = touched.unionByName(removed_ids.select(key))
-    touched = touched.distinct()
-    old_parts = table.select(key, *partition_by).join(touched, on=key, how="left_semi").select(*partition_by)
-    parts = partition_values(old_parts.unionByName(changed.select(*partition_by)), partition_by)
-    untouched_rows = table.where(partition_filter(parts, partition_by)).join(touched, on=key, how="left_anti")
-    merged = materialize(untouched_rows.unionByName(changed))
-    rows = merged
-    # Only partitions with rows are overwritten. One that lost its last row gets
-    # a row without a key, which readers leave out, in the same commit.
-    emptied = parts - partition_values(merged, partition_by)
-    if emptied:
-        marks = spark.createDataFrame(list(emptied), table.select(*partition_by).schema)
-        rows = merged.unionByName(marks, allowMissingColumns=True)
-    replace_partitions(rows, path, partition_by)
-    discard(merged)
+def rows_of_ids(spark: SparkSession, path: str, ids: DataFrame) -> DataFrame:
+    """The stored rows of the given ids. A narrow pass over ids and seasons finds
+    the seasons that hold them, a handful of values; only those are read in full."""
+    table = read_curated(spark, path)
+    seasons = [r[0] for r in table.select("id", "season").join(ids.select("id"), on="id", how="left_semi")
+               .select("season").distinct().collect()]
+    held = F.col("season").isin([s for s in seasons if s is not None])
+    if None in seasons:
+        held = F.col("season").isNull() | held
+    return table.where(held).join(ids.select("id"), on="id", how="left_semi").select(*table.columns)
+
+
+def upsert_curated(spark: SparkSession, path: str, changed: DataFrame, removed_ids: DataFrame | None = None) -> None:
+    """Insert or replace the rows in `changed` (complete, one per id) and remove
+    `removed_ids`. Running the same upsert twice leaves the same table."""
+    change_rows(spark, path, changed, removed_ids)

@@ -71,12 +71,6 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Overwrite only the partitions that `df` holds rows for; others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
 def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The parquet table at `path`, or None if nothing has been written there."""
     try:

@@ -8,8 +8,9 @@ One streaming query reads feed lines and hands each micro-batch to
   hour, from which the hourly health report is aggregated.
 * `accepted/`: the latest valid delivery of each attempt (greatest offset).
 * optionally the curated attempts table, upserted with accepted records.
-* optionally `game_totals/` and `player_leaderboard/`, recomputed for the
-  games and players a batch touches, from the accepted records and a scorer.
+* optionally `scored/` and `game_players/`: the make probability of each record,
+  and sums per game and player, renewed for the games a batch touches. Game
+  totals and the player leaderboard add up those sums.
 
 Exactly once: everything a batch appends is written to a folder keyed by
 its batch id and overwritten if the batch is replayed after a failure; the
@@ -33,11 +34,10 @@ from expected_outcomes.functions.columns import shot_value
 from expected_outcomes.operators.prepare import valid_clock
 from expected_outcomes.plans.curation import upsert_feed_records
 from expected_outcomes.schema import FEED_FIELDS
-from expected_outcomes.sources.curated import upsert_curated
 from expected_outcomes.sources.feed import (FEED_SCHEMA, latest_per_id, parse_feed,
                                             quarantined_lines, valid_records)
-from expected_outcomes.sources.storage import (discard, materialize, read_table_if_exists,
-                                               write_table)
+from expected_outcomes.sources.storage import discard, materialize, read_table_if_exists
+from expected_outcomes.sources.versions import change_rows, latest_version, read_rows, replace_rows
 
 log = logging.getLogger(__name__)
 
@@ -68,38 +68,27 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def _replace_small_table(spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame,
-                         key: list[str]) -> None:
-    """Replace the rows of the touched keys in a small summary table (one row
-    per game or player) with `fresh` and rewrite it. A touched key missing
-    from `fresh` (all its records moved away) loses its row. The old file is
-    read first, so the merged rows are checkpointed before the overwrite."""
-    old = read_table_if_exists(spark, path)
-    merged = fresh if old is None else old.join(touched, on=key, how="left_anti").unionByName(fresh)
-    merged = materialize(merged)
-    write_table(merged.coalesce(1), path)
-    discard(merged)
+def _put(spark: SparkSession, path: str, key: str, rows: DataFrame, touched: DataFrame | None = None) -> None:
+    """Replace the rows of the touched keys by `rows`; a touched key without any loses its own."""
+    if latest_version(spark, path) is None:
+        replace_rows(rows, path, [key])
+    else:
+        change_rows(spark, path, rows, touched)
 
 
-def game_totals(scored: DataFrame) -> DataFrame:
-    """Per game: attempts, makes, points, expected points, last arrival."""
+def game_player_sums(scored: DataFrame) -> DataFrame:
+    """Per game and player, the sums that both running summaries add up."""
     value = shot_value("three")
-    return (scored.groupBy("gameid")
+    return (scored.groupBy("gameid", "player_name")
             .agg(F.count(F.lit(1)).alias("attempts"),
                  F.sum("outcome").cast("bigint").alias("makes"),
                  F.sum(F.col("outcome") * value).cast("bigint").alias("points"),
                  F.sum(F.col("pred") * value).alias("expected_points"),
+                 F.sum((F.col("outcome") - F.col("pred")) * value).alias("diff"),
+                 F.count(F.col("outcome") * value).alias("valued"),
                  F.max("received_at").alias("last_received_at")))
 
 
-def player_board(scored: DataFrame) -> DataFrame:
-    """Per player: attempts and mean points above expectation."""
-    diff = (F.col("outcome") - F.col("pred")) * shot_value("three")
-    return (scored.where(F.col("player_name").isNotNull())
-            .groupBy("player_name")
-            .agg(F.count(F.lit(1)).alias("attempts"), F.avg(diff).alias("mean_diff")))
-
-
 @dataclass
 class FeedPipeline:
     """Per-batch logic of the feed stream; see the module docstring."""
@@ -136,10 +125,10 @@ class FeedPipeline:
         id, because a replay after a failure finds some tables updated already
         and could no longer tell whose totals have to change."""
         path = f"{self.out}/replaced/{batch_id}"
-        if read_table_if_exists(spark, path) is None:
-            write_table(self.accepted(spark).select("id", "feed_offset", "gameid", "player_name")
-                        .join(records.select("id"), on="id", how="left_semi"), path)
-        return spark.read.parquet(path)
+        if latest_version(spark, path) is None:
+            replace_rows(self.accepted(spark).select("id", "feed_offset", "gameid")
+                         .join(records.select("id"), on="id", how="left_semi"), path, ["id"])
+        return read_rows(spark, path)
 
     def _write_health(self, parsed: DataFrame, batch_id: int) -> None:
         hour = F.window("received_at", "1 hour").start.alias("window_start")
@@ -154,46 +143,28 @@ class FeedPipeline:
     def _upsert_accepted(self, spark: SparkSession, records: DataFrame, previous: DataFrame) -> None:
         """Keep the greatest feed offset per id; a replayed batch ties and
         changes nothing."""
-        if read_table_if_exists(spark, self.accepted_path) is None:
-            write_table(records.select(*RECORD_COLUMNS), self.accepted_path, ("season",))
-            return
         newer = (records.join(previous.select("id", F.col("feed_offset").alias("_stored_offset")),
                               on="id", how="left")
                  .where(F.col("_stored_offset").isNull() | (F.col("feed_offset") > F.col("_stored_offset")))
                  .select(*RECORD_COLUMNS))
-        upsert_curated(spark, self.accepted_path, newer, key="id", partition_by=("season",))
+        _put(spark, self.accepted_path, "id", newer)
 
     def _refresh_summaries(self, spark: SparkSession, records: DataFrame, previous: DataFrame) -> None:
         """Rescore the games this batch touched, including the game of any
         record it replaced (a new record can shift the shot numbers of others
-        in its game), and keep `scored/` current. Game totals come from the
-        rescored games; the rows of touched players are recomputed from
-        `scored/`, whose other games' scores have not changed, so a player's
-        history is read but never scored again."""
-        touched = records.select("gameid", "player_name").unionByName(previous.select("gameid", "player_name"))
+        in its game), and replace their scores and sums. No player's history is
+        read: the sums of other games still hold."""
+        games = records.select("gameid").unionByName(previous.select("gameid")).where("gameid is not null").distinct()
         kept = valid_clock(self.accepted(spark))
-        games = touched.select("gameid").distinct()
-        names = touched.where(F.col("player_name").isNotNull()).select("player_name").distinct()
-        scored_games = materialize(self._scored(kept.join(games, on="gameid", how="left_semi")))
-        self._upsert_scores(spark, records, scored_games)
-        _replace_small_table(spark, f"{self.out}/game_totals", game_totals(scored_games), games, ["gameid"])
-        scored_names = self.scores(spark).join(names, on="player_name", how="left_semi")
-        _replace_small_table(spark, f"{self.out}/player_leaderboard", player_board(scored_names),
-                             names, ["player_name"])
-        discard(scored_games)
-
-    def _upsert_scores(self, spark: SparkSession, records: DataFrame, scored_games: DataFrame) -> None:
+        scored = materialize(self._scored(kept.join(games, on="gameid", how="left_semi")))
+        self._upsert_scores(spark, scored, games)
+        _put(spark, f"{self.out}/game_players", "gameid", game_player_sums(scored), games)
+        discard(scored)
+
+    def _upsert_scores(self, spark: SparkSession, scored: DataFrame, games: DataFrame) -> None:
         """Keep `scored/`: the make probability of every accepted record that
-        is complete enough to score. All rows of the touched games are
-        replaced, since a new record can shift the shot numbers of others in
-        its game; records of this batch that no longer score are removed."""
-        path = f"{self.out}/scored"
-        rows = scored_games.select(*RECORD_COLUMNS, "pred")
-        if read_table_if_exists(spark, path) is None:
-            write_table(rows, path, ("season",))
-            return
-        gone = records.select("id").join(rows.select("id"), on="id", how="left_anti")
-        upsert_curated(spark, path, rows, gone, key="id", partition_by=("season",))
+        is complete enough to score."""
+        _put(spark, f"{self.out}/scored", "gameid", scored.select(*RECORD_COLUMNS, "pred"), games)
 
     def _scored(self, records: DataFrame) -> DataFrame:
         scored = self.scorer(records)
@@ -212,7 +183,8 @@ class FeedPipeline:
                 .select("feed_offset", "received_at", "source", "payload", "reason"))
 
     def accepted(self, spark: SparkSession) -> DataFrame:
-        return self._table(spark, "accepted", RECORD_SCHEMA).where(F.col("id").isNotNull()).select(*RECORD_COLUMNS)
+        found = read_rows(spark, self.accepted_path)
+        return spark.createDataFrame([], RECORD_SCHEMA) if found is None else found
 
     def hourly_health(self, spark: SparkSession) -> DataFrame:
         """Per source and hour: lines, invalid lines and distinct valid ids,
@@ -228,15 +200,25 @@ class FeedPipeline:
                 .select("source", "window_start", "lines", "invalid_lines",
                         F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts")))
 
+    def _sums(self, spark: SparkSession) -> DataFrame:
+        found = read_rows(spark, f"{self.out}/game_players")
+        scored = T.StructType([*RECORD_SCHEMA, T.StructField("pred", T.DoubleType())])
+        return game_player_sums(spark.createDataFrame([], scored)) if found is None else found
+
     def game_totals(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.out}/game_totals")
+        """Per game: attempts, makes, points, expected points, last arrival."""
+        sums = [F.sum(c).alias(c) for c in ("attempts", "makes", "points", "expected_points")]
+        return self._sums(spark).groupBy("gameid").agg(*sums, F.max("last_received_at").alias("last_received_at"))
 
     def player_leaderboard(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.out}/player_leaderboard")
+        """Per player: attempts and mean points above expectation."""
+        return (self._sums(spark).where(F.col("player_name").isNotNull()).groupBy("player_name")
+                .agg(F.sum("attempts").alias("attempts"), F.try_divide(F.sum("diff"), F.sum("valued")).alias("mean_diff")))
 
     def scores(self, spark: SparkSession) -> DataFrame:
-        scored = self._table(spark, "scored", T.StructType([*RECORD_SCHEMA, T.StructField("pred", T.DoubleType())]))
-        return scored.where(F.col("id").isNotNull()).select(*RECORD_COLUMNS, "pred")
+        found = read_rows(spark, f"{self.out}/scored")
+        scored = T.StructType([*RECORD_SCHEMA, T.StructField("pred", T.DoubleType())])
+        return spark.createDataFrame([], scored) if found is None else found
 
 
 def run_until_caught_up(pipeline: FeedPipeline, lines: DataFrame, checkpoint: str,

@@ -18,9 +18,9 @@ from expected_outcomes.plans.curation import MERGE_SHOT_CORRECTIONS_SQL, apply_c
 from expected_outcomes.plans.forest import forest_on_tables
 from expected_outcomes.schema import FEED_FIELDS
 from expected_outcomes.sources.attempts import load_current_attempts, stream_table
-from expected_outcomes.sources.curated import read_curated, write_curated
+from expected_outcomes.sources.curated import curated_exists, read_curated, write_curated
 from expected_outcomes.sources.feed import FEED_SCHEMA, PARSED_FEED_SQL
-from expected_outcomes.sources.storage import materialize, read_table_if_exists, run_folder
+from expected_outcomes.sources.storage import materialize, run_folder
 from expected_outcomes.streaming.feed_pipeline import FeedPipeline, Scorer, run_until_caught_up
 
 CORRECTION_SCHEMA = ("correction_id bigint, shot_id bigint, corrected_at timestamp, action string, "
@@ -41,7 +41,7 @@ def run_feed(spark: SparkSession, tables_dir: str, out: str, curated_path: str |
 def _curated_once(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Create the curated table from current attempts on the first call; later
     calls go on with what the stream has made of it."""
-    if read_table_if_exists(spark, path) is None:
+    if not curated_exists(spark, path):
         write_curated(load_current_attempts(spark, tables_dir), path)
 
 

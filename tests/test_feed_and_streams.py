@@ -14,7 +14,7 @@ from expected_outcomes.sources.curated import read_curated, write_curated
 from expected_outcomes.sources.feed import FEED_SCHEMA, accepted_feed_records, parse_feed
 from expected_outcomes.sources.storage import run_folder
 from expected_outcomes.operators.prepare import valid_clock
-from expected_outcomes.streaming.feed_pipeline import FeedPipeline, feed_stream, player_board, run_until_caught_up
+from expected_outcomes.streaming.feed_pipeline import FeedPipeline, feed_stream, run_until_caught_up
 
 GOOD = ('{"id": 7, "gameid": 3, "game_date": "2024-01-02", "period": 2, "outcome": 1, "fouled": 0, '
         '"three": 0, "player_name": "Ana \\u0160ola", "distance": 4.5, "closestdefdist": 2.0, '
@@ -137,7 +137,9 @@ def test_running_player_rows_equal_a_fresh_count(spark):
         _write_feed_file(spark, arrivals, f"part{i}", lines, dt.datetime(2024, 1, 2, 20, 0))
         run_until_caught_up(pipeline, feed_stream(spark, arrivals), f"{out}/_checkpoint")
 
-    fresh = player_board(scorer(valid_clock(pipeline.accepted(spark))))
+    diff = (F.col("outcome") - F.col("pred")) * (F.col("three") + 2)
+    fresh = (scorer(valid_clock(pipeline.accepted(spark))).where("player_name is not null")
+             .groupBy("player_name").agg(F.count("*").alias("attempts"), F.avg(diff).alias("mean_diff")))
     want = sorted((r["player_name"], r["attempts"], round(r["mean_diff"], 12)) for r in fresh.collect())
     got = sorted((r["player_name"], r["attempts"], round(r["mean_diff"], 12))
                  for r in pipeline.player_leaderboard(spark).collect())
