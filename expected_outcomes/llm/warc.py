@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from expected_outcomes.sources.storage import materialize
 
-#: What every record starts with, and what ends its block.
-MAGIC = "WARC/1.1\r\n"
+#: What every record starts with, the versions that may follow, and what ends its block.
+MAGIC = "WARC/1."
+VERSIONS = (b"0\r\n", b"1\r\n")
 END = "\r\n\r\n"
 #: Payloads shorter than this many bytes are written out each time.
 LEAST_REVISITED = 0
@@ -66,6 +67,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.col("bytes").cast("string"), F.lit(END))
     block = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("payload").cast("string")))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     # Line ends in a URL would end its header.
     url = F.regexp_replace(F.col("url"), r"[\r\n]", " ")
 
@@ -73,9 +75,9 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
     record = F.concat(
-        F.lit(MAGIC), header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        F.lit(f"{MAGIC}1\r\n"), header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         header("WARC-Record-ID", F.concat(F.lit(f"<{_ID}"), F.coalesce(F.col("id").cast("string"), F.lit("none")), F.lit(">"))),
-        header("WARC-Target-URI", url), header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        header("WARC-Target-URI", url), header("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         header("WARC-Refers-To", F.concat(F.lit(f"<{_ID}"), F.col("refers").cast("string"), F.lit(">"))),
         header("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
@@ -101,7 +103,7 @@ def parse(value: bytes) -> dict | None:
     head = value.find(b"\r\n\r\n")
     headers = {k.lower(): v.strip() for k, v in _HEADER.findall(value[:max(head, 0)].replace(b"\r\n", b"\n"))}
     length = headers.get(b"content-length", b"")
-    if head < 0 or not length.isdigit():
+    if not value.startswith(VERSIONS) or head < 0 or not length.isdigit():
         return None
     return {"headers": headers, "start": head + 4, "end": head + 4 + int(length)}
 
@@ -175,13 +177,24 @@ def _reachable_runs(candidates: DataFrame) -> DataFrame:
     return reached
 
 
+def _refuse_broken(pieces: DataFrame, records: DataFrame) -> None:
+    """Raise an error if some file's last reachable record does not end where the file does."""
+    sizes = pieces.groupBy("file").agg(F.sum("size").alias("bytes"))
+    ends = records.groupBy("file").agg(F.max("next").alias("end"))
+    broken = sizes.join(ends, "file", "left").where(~F.col("end").eqNullSafe(F.col("bytes"))).limit(5).collect()
+    if broken:
+        places = ", ".join(f"{r['file']} after byte {(r['end'] or len(MAGIC)) - len(MAGIC)}" for r in broken)
+        raise ValueError(f"archives are cut off or damaged: {places}")
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archives under `path`.
 
     Columns: file, at, type, record_id, refers_to, stated_digest, payload_bytes
     and digest. Both of the last are taken from the payload itself; a revisit,
     which has none, states them. Bytes in a payload that look like a record are
-    left in the payload.
+    left in the payload. Records may be of WARC/1.0 or 1.1. A file whose chain of
+    records breaks before its end raises a ValueError; one without a byte has no records.
     """
     pieces = materialize(_fragments(spark, path).mapInArrow(_candidates, _CANDIDATE), "candidates")
     before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -190,6 +203,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     candidates = _placed(pieces.where("next is not null"), bases, "at", "next", "run")
     runs = _reachable_runs(candidates)
     records = candidates.join(runs, ["file", "run"]).where("at >= entry").drop("split", "size", "run", "entry")
+    _refuse_broken(pieces, records)
     torn = materialize(records.where("digest is null and payload_bytes is null"), "torn-records")
     if torn.isEmpty():
         return records.drop("next")
