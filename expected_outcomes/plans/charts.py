@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from expected_outcomes.operators import charts, models
+from expected_outcomes.operators import charts, models, styles
 from expected_outcomes.plans import forest
+from expected_outcomes.plans.features import non_foul_prepared
 
 
 def adaptive_shot_chart(spark: SparkSession, tables_dir: str, trees: int = models.TUNED_TREES,
@@ -15,3 +16,8 @@ def adaptive_shot_chart(spark: SparkSession, tables_dir: str, trees: int = model
     are dense and large ones where they are rare."""
     scored = forest.score_rows(forest.forest_on_tables(spark, tables_dir, trees, depth, seed))
     return charts.adaptive_chart(scored.where("split != 'excluded'"), most)
+
+
+def shot_chart_styles(spark: SparkSession, tables_dir: str, count: int = styles.STYLES, seed: int = 7) -> DataFrame:
+    """Where players shoot from: a few typical charts, and each player's mix of them."""
+    return styles.shot_chart_styles(non_foul_prepared(spark, tables_dir), count, seed=seed)
