@@ -22,6 +22,13 @@ SHARE_STEPS = 30
 _UNIT = 2.0 ** -20
 
 
+def _few_at_a_time(batches: Iterator[pa.RecordBatch], players: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches: a player's counts take a number per cell and style."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, players):
+            yield batch.slice(start, players)
+
+
 def _counts(batch: pa.RecordBatch, cells: int) -> np.ndarray:
     """Attempts per player (row) and cell (column)."""
     found = np.zeros((batch.num_rows, cells))
@@ -43,7 +50,7 @@ def _fitted(counts: np.ndarray, styles: np.ndarray, usual: np.ndarray) -> tuple[
 def _sums(batches: Iterator[pa.RecordBatch], cells: int, styles: np.ndarray | None, usual: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Attempts per cell and style, and the log-likelihood as cell -1, in units."""
     sums, likelihood = np.zeros((len(usual), cells), np.int64), 0
-    for batch in batches:
+    for batch in _few_at_a_time(batches):
         counts = _counts(batch, cells)
         if styles is None:
             shares = batch["drawn"].flatten().to_numpy().reshape(len(counts), -1)
@@ -60,7 +67,7 @@ def _sums(batches: Iterator[pa.RecordBatch], cells: int, styles: np.ndarray | No
 
 
 def _shares(batches: Iterator[pa.RecordBatch], cells: int, styles: np.ndarray, usual: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few_at_a_time(batches):
         shares, _ = _fitted(_counts(batch, cells), styles, usual)
         names = pa.array(np.repeat(batch["player_name"].to_numpy(zero_copy_only=False), len(usual)), pa.string())
         numbers = pa.array(np.tile(np.arange(1, len(usual) + 1), len(shares)), pa.int32())
