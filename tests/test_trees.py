@@ -50,6 +50,16 @@ def test_a_forest_holds_the_smaller_and_flatter_ones_whatever_the_layout(made):
     assert (large.rows[:4, :7] == small.rows).all() and (large.hits[:4, :7] == small.hits).all()
 
 
+def test_grid_accuracy_is_that_of_each_fitted_forest(made):
+    train, held = made.where("fold != 0"), made.where("fold = 0")
+    grown = trees.grow(train, COLUMNS, 5, 3, 7, tried=1)
+    found = trees.grid_accuracy(held, COLUMNS, grown, [2, 5], [1, 3])
+    for (size, depth), accuracy in found.items():
+        model = models.fit_forest(train, size, depth, 7, COLUMNS, "label")
+        scored = models.forest_probability(model, held).selectExpr("avg(cast((pred > 0.5) = (label = 1) as double))").first()[0]
+        assert accuracy == pytest.approx(scored)
+
+
 def test_missing_values_and_missing_rows_are_refused(spark, made):
     with pytest.raises(ValueError, match="no training rows"):
         trees.grow(made.where("false"), COLUMNS, 2, 2, 7, tried=1)
