@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from expected_outcomes.sources.storage import discard, materialize
@@ -34,51 +37,65 @@ def fit_effects(rows: DataFrame, strength: float = STRENGTH) -> tuple[float, Dat
     """A constant, and one effect per role and member, that together come nearest to
     each attempt's `diff`: least squares plus `strength` times the squared effects.
 
-    Attempts are summed per pair of members that met. Those sums hold all the fit needs
-    and grow with the rosters, not with the attempts, so the equations are solved
-    from them. Returns (constant, table of role, member, attempts, effect); without
-    rows the constant is 0 and the table empty.
+    Attempts are summed per four members that met. Those sums stay with the executors;
+    only numbers per member are gathered. Returns (constant, table of role, member,
+    attempts, effect); without rows the constant is 0 and the table empty.
     """
     if strength <= 0:
         raise ValueError("strength must be above 0")
     met = materialize(rows.groupBy(*ROLES).agg(F.count("*").alias("n"), F.sum("diff").alias("diff")), "matchups")
-    member = {role: F.struct(F.lit(role).alias("role"), F.col(role).alias("member")) for role in ROLES}
-    pairs = F.array(*(F.struct(member[a].alias("a"), member[b].alias("b")) for i, a in enumerate(ROLES) for b in ROLES[i:]))
-    sums = met.select("n", "diff", F.inline(pairs)).groupBy("a", "b").agg(F.sum("n").alias("n"), F.sum("diff").alias("diff"))
-    found = sums.select("a.role", "a.member", F.col("b.role").alias("other_role"), F.col("b.member").alias("other"),
-                        "n", "diff").toPandas()
-    discard(met)
-    own = found[(found["role"] == found["other_role"])].sort_values(["role", "member"])
-    place = {key: i for i, key in enumerate(zip(own["role"], own["member"]), 1)}
-    n, target = own["n"].to_numpy(float), own["diff"].to_numpy(float)
-    across = found[found["role"] != found["other_role"]]
-    left = np.array([place[k] for k in zip(across["role"], across["member"])], dtype=int)
-    right = np.array([place[k] for k in zip(across["other_role"], across["other"])], dtype=int)
-    shooters = (own["role"] == ROLES[0]).to_numpy()
-    # The constant is unknown 0; it meets every member as often as that has attempts.
-    members = np.arange(1, len(n) + 1)
-    left, right = np.concatenate([left, 0 * members]), np.concatenate([right, members])
-    weight = np.concatenate([across["n"].to_numpy(float), n])
-    diagonal = np.concatenate([[n[shooters].sum()], n + strength])
-    solved = _solve(left, right, weight, diagonal, np.concatenate([[target[shooters].sum()], target]))
+    each = F.inline(F.array(*(F.struct(F.lit(role).alias("role"), F.col(role).alias("member")) for role in ROLES)))
+    members = met.select("n", "diff", each).groupBy("role", "member").agg(F.sum("n").alias("n"), F.sum("diff").alias("diff"))
+    # The constant is unknown 0.
+    members = materialize(members.withColumn("place", F.row_number().over(Window.orderBy("role", "member"))), "members")
+    own = members.toPandas().sort_values("place")
+    placed = met
+    for role in ROLES:
+        placed = placed.join(members.where(F.col("role") == role).select(
+            F.col("member").alias(role), F.col("place").alias(f"_{role}")), role)
+    placed = placed.select(*(f"_{role}" for role in ROLES), "n").persist()
+    n, target, first = own["n"].to_numpy(float), own["diff"].to_numpy(float), (own["role"] == ROLES[0]).to_numpy()
+    try:
+        solved = _solve(placed, np.concatenate([[0.0], np.full(len(n), strength)]), np.concatenate([[n[first].sum()], n]),
+                        np.concatenate([[target[first].sum()], target]))
+    finally:
+        placed.unpersist()
+        discard(met, members)
     table = own[["role", "member"]].assign(attempts=own["n"].astype("int64"), effect=solved[1:])
     return float(solved[0]), rows.sparkSession.createDataFrame(
         list(table.itertuples(index=False, name=None)), "role string, member string, attempts long, effect double")
 
 
-def _solve(left: np.ndarray, right: np.ndarray, weight: np.ndarray, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Solve a symmetric positive system, given by its entries on one side of the
-    diagonal, by conjugate gradients scaled with the diagonal."""
-    size, found, rest = len(target), np.zeros(len(target)), target.copy()
-    scale = np.where(diagonal > 0, diagonal, 1.0)
+def _met_sums(placed: DataFrame, effects: np.ndarray) -> np.ndarray:
+    """Per unknown, the sum over its attempts of what `effects` add up to in them."""
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(effects))
+        for batch in batches:
+            *places, n = (column.to_numpy() for column in batch.columns)
+            value = n * (effects[0] + sum(effects[place] for place in places))
+            total[0] += value.sum()
+            for place in places:
+                total += np.bincount(place, value, len(total))
+        known = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"place": known, "value": total[known]})
+
+    found = placed.mapInArrow(of_task, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    sums = np.zeros(len(effects))
+    sums[found["place"].to_numpy(int)] = found["value"]
+    return sums
+
+
+def _solve(placed: DataFrame, penalty: np.ndarray, attempts: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve the equations of the least squares by conjugate gradients scaled with their
+    diagonal; each step is one pass over the members that met."""
+    found, rest, scale = np.zeros(len(target)), target.copy(), np.maximum(penalty + attempts, 1.0)
     step = rest / scale
     energy = rest @ step
-    enough = 1e-26 * energy
-    for _ in range(20 * size):
+    enough = 1e-24 * energy
+    for _ in range(20 * len(target)):
         if energy <= enough:
             break
-        ahead = (diagonal * step + np.bincount(left, weight * step[right], size)
-                 + np.bincount(right, weight * step[left], size))
+        ahead = penalty * step + _met_sums(placed, step)
         length = energy / (step @ ahead)
         found, rest = found + length * step, rest - length * ahead
         scaled = rest / scale

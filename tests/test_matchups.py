@@ -43,6 +43,20 @@ def test_effects_equal_a_dense_solution_and_find_planted_ones(spark):
     assert errors["matchup_squared_error"] < 0.3 < errors["squared_error"]
 
 
+def test_only_numbers_per_member_are_gathered(spark, monkeypatch):
+    _, effect, frame = planted(spark)
+    gathered, plain = [], type(frame).toPandas
+
+    def counted(self):
+        found = plain(self)
+        gathered.append(len(found))
+        return found
+
+    monkeypatch.setattr(type(frame), "toPandas", counted)
+    matchups.fit_effects(frame)
+    assert 0 < max(gathered) <= 1 + sum(map(len, effect.values()))
+
+
 def test_no_attempts_and_no_strength(spark):
     constant, table = matchups.fit_effects(spark.createDataFrame([], SCHEMA))
     assert constant == 0 and table.count() == 0
