@@ -119,6 +119,12 @@ def test_wrappers_mark_slots_and_optional_groups():
     assert any(isinstance(w["key"], tuple) and w["key"][0] == "+" for w in wrapper)
 
 
+def test_pages_that_name_their_article_count_in_the_wrapper(spark):
+    pages = spark.createDataFrame([(page(f"<article><h1>Title {n}</h1><p>Text {n}</p></article>", n),) for n in range(4)], "html string")
+    (host, wrapper), = html_text.wrappers(pages, F.lit("h")).collect()
+    assert host == "h" and "<article" in wrapper
+
+
 def test_main_text_of_a_host_with_mixed_layouts(spark):
     """Pages with and without an <article>; what plain blocks repeat on every page is template."""
     def laid_out(n: int) -> tuple[str, str]:
