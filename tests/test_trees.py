@@ -60,6 +60,16 @@ def test_grid_accuracy_is_that_of_each_fitted_forest(made):
         assert accuracy == pytest.approx(scored)
 
 
+def test_all_rows_of_all_trees_find_their_nodes_at_once():
+    draw = np.random.default_rng(3)
+    x, feature, cut = draw.integers(0, 32, (4, 500)), draw.integers(0, 4, (6, 15)), draw.integers(0, 33, (6, 15))
+    for level in range(5):
+        found = trees._level_nodes(x.astype(np.uint8), feature, cut, level)
+        for tree in range(6):
+            wanted = trees._nodes_of(x.T.ravel(), np.arange(500) * 4, feature[tree], cut[tree], level)
+            assert (found[tree] == wanted - (2 ** level - 1)).all()
+
+
 def test_missing_values_and_missing_rows_are_refused(spark, made):
     with pytest.raises(ValueError, match="no training rows"):
         trees.grow(made.where("false"), COLUMNS, 2, 2, 7, tried=1)
