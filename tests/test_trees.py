@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from expected_outcomes.operators import models, trees
 
@@ -70,6 +71,16 @@ def test_all_rows_of_all_trees_find_their_nodes_at_once():
             assert (found[tree] == wanted - (2 ** level - 1)).all()
 
 
+def test_many_rows_at_once_get_the_probabilities_of_the_stored_model(made):
+    model = models.fit_forest(made, 9, 4, 7, COLUMNS, "label")
+    stored = PipelineModel(model.stages)
+    both = models.forest_probability(stored, models.forest_probability(model, made, "at_once"))
+    assert both.where("at_once = pred").count() == 3000
+    # Asked for twice, each row is still scored once.
+    plan = models.forest_probability(model, made).where("pred > 0.1").selectExpr("pred + 1", "pred * 2")
+    assert plan._jdf.queryExecution().executedPlan().toString().count("of_batch(") == 1
+
+
 def test_missing_values_and_missing_rows_are_refused(spark, made):
     with pytest.raises(ValueError, match="no training rows"):
         trees.grow(made.where("false"), COLUMNS, 2, 2, 7, tried=1)
