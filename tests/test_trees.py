@@ -67,7 +67,9 @@ def test_all_rows_of_all_trees_find_their_nodes_at_once():
     for level in range(5):
         found = trees._level_nodes(x.astype(np.uint8), feature, cut, level)
         for tree in range(6):
-            wanted = trees._nodes_of(x.T.ravel(), np.arange(500) * 4, feature[tree], cut[tree], level)
+            wanted = np.zeros(500, int)
+            for _ in range(level):
+                wanted = 2 * wanted + 1 + (x[feature[tree][wanted], np.arange(500)] > cut[tree][wanted])
             assert (found[tree] == wanted - (2 ** level - 1)).all()
 
 
