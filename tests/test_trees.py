@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from expected_outcomes.operators import models, trees
+from expected_outcomes.schema import FEATURES
 
 COLUMNS = ["a", "b", "c"]
 
@@ -83,6 +84,16 @@ def test_many_rows_at_once_get_the_probabilities_of_the_stored_model(made):
     assert plan._jdf.queryExecution().executedPlan().toString().count("of_batch(") == 1
 
 
+def test_calibration_scores_held_rows_once(made, monkeypatch):
+    seen, fit_sigmoid = [], models.fit_sigmoid
+    monkeypatch.setattr(models, "fit_sigmoid", lambda scored, score: seen.append(scored) or fit_sigmoid(scored, score))
+    rows = made.where("fold < 2").selectExpr("id", "fold", "label as outcome", *(f"a + {i} * b as {f}" for i, f in enumerate(FEATURES)))
+    found = models.sigmoid_calibrated(rows, made.selectExpr("id", *(f"a + {i} * b as {f}" for i, f in enumerate(FEATURES))), 2, 2, k=2)
+    assert found.where("calibrated between 0 and 1").count() == 3000
+    # Fitting reads its rows several times, so it should get stored scores.
+    assert len(seen) == 2 and not any("of_batch" in s._jdf.queryExecution().toString() for s in seen)
+
+
 def test_missing_values_and_missing_rows_are_refused(spark, made):
     with pytest.raises(ValueError, match="no training rows"):
         trees.grow(made.where("false"), COLUMNS, 2, 2, 7, tried=1)
