@@ -74,6 +74,18 @@ def test_all_rows_of_all_trees_find_their_nodes_at_once():
             assert (found[tree] == wanted - (2 ** level - 1)).all()
 
 
+def test_binned_rows_are_stored_in_blocks(made, monkeypatch):
+    monkeypatch.setattr(trees, "STEP_ROWS", 700)
+    rows, bounds = made.coalesce(1), [np.arange(0.5, 19), np.array([3.5, 9.5]), np.array([])]
+    blocks = trees.binned(rows, COLUMNS, bounds, ["id"]).toArrow()
+    assert blocks.num_rows <= 6
+    found = [np.concatenate(x, -1) for x in zip(*trees._arrays(blocks.to_batches(), bounds, id=np.int64))]
+    wanted = rows.toPandas()
+    assert (found[1] == wanted["id"]).all()
+    for bins, column, bound in zip(found[0], COLUMNS, bounds):
+        assert (bins == np.searchsorted(bound, wanted[column])).all()
+
+
 def test_many_rows_at_once_get_the_probabilities_of_the_stored_model(made):
     model = models.fit_forest(made, 9, 4, 7, COLUMNS, "label")
     stored = PipelineModel(model.stages)
