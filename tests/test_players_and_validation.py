@@ -4,16 +4,17 @@ plain Python over made-up rows, whole jobs against what must hold for them."""
 from __future__ import annotations
 
 import math
+import threading
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
-from expected_outcomes.operators import players, prepare
+from expected_outcomes.operators import models, players, prepare
 from expected_outcomes.operators.sampling import train_test_split
 from expected_outcomes.plans import features, forest, logistic, validation
 from expected_outcomes.plans import players as plans
-from expected_outcomes.schema import PREPARED_COLUMNS
+from expected_outcomes.schema import FEATURES, PREPARED_COLUMNS
 from expected_outcomes.sources.attempts import load_current_attempts
 
 # Made-up points above expectation; names differ in case, one is missing.
@@ -102,6 +103,25 @@ def test_back_test_learns_from_earlier_seasons_only(spark, sf_small):
         assert 0 <= row["mean_pred"] <= 1
 
 
+def test_back_test_fits_several_seasons_at_once(spark, monkeypatch):
+    # Made-up attempts of three seasons.
+    rows = spark.range(300).selectExpr("id", "int(2020 + id % 3) as season", "int(id % 2) as outcome",
+                                       *(f"double(id % {i + 2}) as {f}" for i, f in enumerate(FEATURES)))
+    fit, begun, together = models.fit_forest, [], threading.Event()
+
+    def waiting_fit(train, *settings):
+        begun.append(train)
+        if len(begun) == 2:
+            together.set()
+        assert together.wait(60)
+        return fit(train, *settings)
+
+    monkeypatch.setattr(validation, "non_foul_prepared", lambda *_: rows)
+    monkeypatch.setattr(models, "fit_forest", waiting_fit)
+    found = validation.season_backtest(spark, "", trees=2, depth=2).select("season", "train_n", "n").collect()
+    assert sorted(map(tuple, found)) == [(2021, 100, 100), (2022, 200, 100)]
+
+
 def test_model_jobs_give_the_same_from_raw_and_prepared_tables(spark, sf_small, tmp_path):
     features.prepare_shot_features(spark, sf_small, out=str(tmp_path))
     prepared = spark.read.parquet(f"{tmp_path}/prepared")
