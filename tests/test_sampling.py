@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from expected_outcomes.operators import sampling
+from expected_outcomes.plans import forest
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +63,12 @@ def test_folds_do_not_depend_on_partitioning(rows):
 def test_every_nth_takes_ceil_n_over_step(rows):
     assert sampling.every_nth(rows, step=100).count() == math.ceil(2003 / 100)
     assert sampling.every_nth(rows, step=100, seed=9).count() == 21
+
+
+def test_forest_rows_keep_the_hash_of_their_split(spark):
+    made = spark.range(1000).selectExpr("id", "int(id % 7 = 0) as fouled", "int(id % 2) as outcome")
+    rows = forest.split_rows(made)
+    assert rows.columns == ["id", "fouled", "outcome", "split"]
+    assert "md5" not in rows._jdf.queryExecution().toString()
+    plain = sampling.train_test_split(made.where("fouled = 0 or outcome = 1")).select("id", "split")
+    assert {tuple(r) for r in rows.where("split != 'excluded'").select("id", "split").collect()} == {tuple(r) for r in plain.collect()}
