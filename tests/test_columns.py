@@ -84,3 +84,14 @@ def test_hash_key_is_deterministic_across_partitioning(spark):
 def test_elapsed_clock_keeps_nulls(spark):
     df = spark.createDataFrame([(None, 1.0)], "period int, endgameclock double")
     assert df.select(elapsed_game_clock()).first()[0] is None
+
+
+def test_a_list_is_taken_apart_once_per_row(spark):
+    rows = spark.range(3).selectExpr("concat('[1, 2, 3, ', id, ']') as text")
+    plan = rows.select(list_item("text", 3).alias("item"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(") == 1
+
+
+def test_items_without_end_are_no_numbers(spark):
+    texts = spark.createDataFrame([("[1, 2, 3, 1e999]", None), ("1,2,3,-1e999,5", None), ("[1,2,3,4 4,]", 44.0)], "text string, expected double")
+    assert [r[0] for r in texts.select(list_item("text", 3)).collect()] == [r["expected"] for r in texts.collect()]
