@@ -14,7 +14,7 @@ def adaptive_shot_chart(spark: SparkSession, tables_dir: str, trees: int = model
                         most: int = charts.MOST_ATTEMPTS) -> DataFrame:
     """Where points above expectation come from, in small cells where attempts
     are dense and large ones where they are rare."""
-    scored = forest.score_rows(forest.forest_on_tables(spark, tables_dir, trees, depth, seed))
+    scored = forest.score_rows(forest.forest_on_tables(spark, tables_dir, trees, depth, seed, report=()))
     return charts.adaptive_chart(scored.where("split != 'excluded'"), most)
 
 

@@ -33,7 +33,7 @@ def explain_make_probability(spark: SparkSession, tables_dir: str, trees: int =
     feature, to show why the model calls it hard or easy. base and the parts add
     up to pred. The fitted forest is stored as a new version in `store`."""
     store = store or run_folder(spark, "models")
-    fit = forest.forest_on_tables(spark, tables_dir, trees, depth, seed)
+    fit = forest.forest_on_tables(spark, tables_dir, trees, depth, seed, report=())
     return explain_attempts(fit.rows, store, store_of.save_model(fit.model, store))
 
 
@@ -60,5 +60,5 @@ def saved_model_feed_run(spark: SparkSession, tables_dir: str, trees: int = mode
     """
     store = store or run_folder(spark, "models")
     if version is None:
-        version = store_of.save_model(forest.forest_on_tables(spark, tables_dir, trees, depth, seed).model, store)
+        version = store_of.save_model(forest.forest_on_tables(spark, tables_dir, trees, depth, seed, report=()).model, store)
     return score_feed_attempts(spark, curation.upsert_feed_into_attempts(spark, tables_dir), store, version)

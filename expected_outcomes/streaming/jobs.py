@@ -108,7 +108,7 @@ def stream_score_feed(spark: SparkSession, tables_dir: str, out: str | None = No
     """Score arriving feed attempts with the forest fitted on the attempts
     table: the make probability of every accepted, complete feed record."""
     out = out or run_folder(spark, "stream_score_feed")
-    fit = forest_on_tables(spark, tables_dir)
+    fit = forest_on_tables(spark, tables_dir, report=())
     stored = materialize(load_current_attempts(spark, tables_dir).select(*_NUMBERED_BY), "numbered-attempts")
     pipeline = run_feed(spark, tables_dir, out, scorer=forest_scorer(fit.model, stored), health=False)
     return pipeline.scores(spark).select("id", "gameid", "player_name", "feed_offset", "received_at", "pred")

@@ -7,11 +7,13 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from expected_outcomes.functions.columns import approach_closing
 from expected_outcomes.operators import sampling, summaries
-from expected_outcomes.plans import features, forest
+from expected_outcomes.plans import features, forest, players
+from expected_outcomes.schema import ATTEMPT_SCHEMA
 from tests.oracle import rows_of, same_value
 
 # Made-up scored attempts: a player over two seasons, names that differ only
@@ -143,3 +145,18 @@ def test_calibrated_leaderboard_job_ranks_every_hold_out_player(spark, sf_small)
     assert sorted(r["position_raw"] for r in rows) == list(range(1, n + 1))
     assert sorted(r["position_calibrated"] for r in rows) == list(range(1, n + 1))
     assert all(r["position_change"] == r["position_calibrated"] - r["position_raw"] for r in rows)
+
+
+def test_forest_reports_do_not_read_columns_that_they_do_not_use(spark, tmp_path, monkeypatch):
+    class Enough(Exception):
+        pass
+
+    def stop(prepared):
+        raise Enough(prepared._jdf.queryExecution().executedPlan().toString())
+
+    spark.createDataFrame([], ATTEMPT_SCHEMA).write.parquet(f"{tmp_path}/shot_attempts.parquet")
+    monkeypatch.setattr(forest, "split_rows", stop)
+    for report, reads in ((forest.forest_player_ranking, False), (players.player_random_effects, False), (forest.defender_approach_effect, True)):
+        with pytest.raises(Enough) as plan:
+            report(spark, str(tmp_path))
+        assert "qsq" not in str(plan.value) and ("closestdefapproach" in str(plan.value)) == reads
