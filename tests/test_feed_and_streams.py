@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from expected_outcomes.operators import merge
 from expected_outcomes.plans.curation import apply_corrections_to_table
+from expected_outcomes.sources.attempts import read_table
 from expected_outcomes.sources.curated import read_curated, write_curated
 from expected_outcomes.sources.feed import FEED_SCHEMA, accepted_feed_records, parse_feed
 from expected_outcomes.sources.storage import run_folder
@@ -58,6 +59,26 @@ def test_keys_match_ignoring_case_and_the_first_one_wins(spark):
     assert got == {1: (None, 4), 2: ("bad_period", 0)}
 
 
+def test_flags_may_be_missing_null_or_text(spark):
+    # Made-up lines: flags as vendors have sent them, right and wrong.
+    flags = {'"fouled": "1"': None, '"fouled": null': "bad_flag", '"fouled": ""': "bad_flag", '"was_fouled": 0': "bad_flag",
+             '"fouled": 0.0': "bad_flag", '"fouled": 99999999999': "bad_flag"}
+    lines = [(i, GOOD.replace('"fouled": 0', flag), None) for i, flag in enumerate(flags)]
+    got = {r["feed_offset"]: r["reason"] for r in parse_feed(_feed(spark, lines)).collect()}
+    assert got == dict(enumerate(flags.values()))
+
+
+def test_the_jvm_compiles_all_code_that_parses_the_feed(spark, sf_small):
+    plan = parse_feed(read_table(spark, sf_small, "shot_feed"))._jdf.queryExecution().executedPlan()
+    found = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package").codegenStringSeq(plan).iterator()
+    longest = 0
+    while found.hasNext():
+        longest = max(longest, found.next()._3().maxMethodCodeSize())
+    # The JVM interprets longer methods, however often they run.
+    assert 0 < longest <= 8000
+
+
+
 def test_valid_lines_are_typed_and_latest_wins(spark):
     accepted = accepted_feed_records(_feed(spark, LINES)).collect()
     assert len(accepted) == 1
