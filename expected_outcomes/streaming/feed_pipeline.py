@@ -183,8 +183,10 @@ class FeedPipeline:
                 .select("feed_offset", "received_at", "source", "payload", "reason"))
 
     def accepted(self, spark: SparkSession) -> DataFrame:
+        """The latest valid delivery of each attempt. Before the first batch Spark
+        knows that there is none, so it reads nothing to join with them."""
         found = read_rows(spark, self.accepted_path)
-        return spark.createDataFrame([], RECORD_SCHEMA) if found is None else found
+        return spark.createDataFrame([], RECORD_SCHEMA).where(F.lit(False)) if found is None else found
 
     def hourly_health(self, spark: SparkSession) -> DataFrame:
         """Per source and hour: lines, invalid lines and distinct valid ids,

@@ -78,6 +78,13 @@ def test_the_jvm_compiles_all_code_that_parses_the_feed(spark, sf_small):
     assert 0 < longest <= 8000
 
 
+def test_a_first_batch_reads_no_records_to_find_replaced_ones(spark, sf_small, tmp_path):
+    ids = read_table(spark, sf_small, "shot_attempts").select("id")
+    stored = FeedPipeline(out=str(tmp_path)).accepted(spark)
+    replaced = stored.select("id", "feed_offset", "gameid").join(ids, on="id", how="left_semi")
+    assert "Relation" not in replaced._jdf.queryExecution().optimizedPlan().toString().replace("LocalRelation", "")
+    assert replaced.columns == ["id", "feed_offset", "gameid"] and replaced.count() == 0
+
 
 def test_valid_lines_are_typed_and_latest_wins(spark):
     accepted = accepted_feed_records(_feed(spark, LINES)).collect()
