metrics_by_split: work out the scored attempts once

Symptom: metrics_by_split wrote 1,019 MB and read 1,140 MB of shuffled data for 0.08 GB of attempts.
Evidence: the split reads its rows three times and the metrics read them again; each time the attempts were made current and numbered anew, with two full shuffles. 504 CPU seconds a GB, 1.02 GB of disk.
Fix: the four columns that split and metrics use are stored once, the hash that orders the split among them. `train_test_split` takes the name of such a column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 882 -> 381 s, shuffle 10.80 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.31 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3891 -> 1262 s, shuffle 65.80 -> 16.43 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 8.00 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 943 -> 382 s, shuffle 10.50 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -103,14 +103,15 @@ def held_out(df: DataFrame, key: str = "id", test_fraction: float = 0.2, seed: i
 
 
 def train_test_split(df: DataFrame, key: str = "id", test_fraction: float = 0.2,
-                     seed: int = SPLIT_SEED, out: str = "split") -> DataFrame:
+                     seed: int = SPLIT_SEED, out: str = "split", hashed: str | None = None) -> DataFrame:
     """Tag exactly ceil(test_fraction * n) rows 'test' and the rest 'train'.
 
     Every row is equally likely to be held out; the same seed gives the
     same split whatever the partitioning. Not stratified. `df` should be a
-    stored table, see `held_out`.
+    stored table, best with its hash in a column `hashed`, see `held_out`.
     """
-    return df.withColumn(out, F.when(held_out(df, key, test_fraction, seed), F.lit("test")).otherwise(F.lit("train")))
+    test = held_out(df, key, test_fraction, seed, hashed)
+    return df.withColumn(out, F.when(test, F.lit("test")).otherwise(F.lit("train")))
 
 
 def stratified_folds(df: DataFrame, key: str = "id", label: str = "outcome", k: int = 5,
