@@ -55,6 +55,12 @@ def test_scan_prunes_columns_and_windows_are_partitioned(spark, sf_small):
     assert "ReadSchema" in scan and "closestdefapproach" not in scan.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_numbering_shots_shuffles_no_approach_lists(spark, sf_small):
+    plan = features.prepared_attempts(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    above, numbering, below = plan.partition("windowspecdefinition(gameid")
+    assert numbering and "closestdefapproach" in below and "closestdefapproach" not in above
+
+
 def test_feed_lines_are_parsed_once_whatever_filters_follow(spark, sf_small):
     from expected_outcomes.sources.attempts import read_table
     from expected_outcomes.sources.feed import accepted_feed_records, parse_feed, quarantined_lines
