@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from expected_outcomes.plans import curation, features, volume
@@ -61,6 +62,31 @@ def test_numbering_shots_shuffles_no_approach_lists(spark, sf_small):
     assert numbering and "closestdefapproach" in below and "closestdefapproach" not in above
 
 
+def test_counts_of_dropped_rows_read_only_shot_clocks(spark, tmp_path, sf_small):
+    from expected_outcomes.operators.prepare import preparation_counts
+    from expected_outcomes.sources.attempts import load_current_attempts, read_table
+
+    raw = read_table(spark, sf_small, "shot_attempts")
+    ids = [r[0] for r in features.prepared_attempts(spark, sf_small).select("id").orderBy("id").limit(6).collect()]
+    # Made up for the test: a delivery that comes twice, no clock, too long a clock, no outcome, no player and list.
+    some = raw.where(F.col("id").isin(ids))
+    made = some.unionByName(some.where(F.col("id") == ids[0])).withColumns({
+        "shotclock": F.when(F.col("id") == ids[2], F.lit(24.5)).when(F.col("id") != ids[1], F.col("shotclock")),
+        "outcome": F.when(F.col("id") != ids[3], F.col("outcome")),
+        "player_name": F.when(F.col("id") != ids[4], F.col("player_name")),
+        "closestdefapproach": F.when(F.col("id") != ids[4], F.col("closestdefapproach"))})
+    for name, attempts, expected in (("some", made, (6, 2, 1, 3)), ("none", made.where("false"), (0, 0, 0, 0))):
+        tables, out = str(tmp_path / name), str(tmp_path / f"{name}_out")
+        attempts.write.parquet(f"{tables}/shot_attempts.parquet")
+        prepared = features.prepare_shot_features(spark, tables, out)
+        assert prepared.count() == expected[-1]
+        assert tuple(spark.read.parquet(f"{out}/preparation_counts").first()) == expected
+        current = load_current_attempts(spark, tables)
+        assert tuple(preparation_counts(current).first()) == expected
+        plan = preparation_counts(current, prepared)._jdf.queryExecution().executedPlan().toString()
+        assert "shotclock" in plan and "shooterspeed" not in plan
+
+
 def test_feed_lines_are_parsed_once_whatever_filters_follow(spark, sf_small):
     from expected_outcomes.sources.attempts import read_table
     from expected_outcomes.sources.feed import accepted_feed_records, parse_feed, quarantined_lines
